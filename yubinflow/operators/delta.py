@@ -21,9 +21,9 @@ from yubinflow.operators.ids import number_rows
 from yubinflow.schemas import KANA, KEY, MASTER_COLUMNS, MASTER_DATA
 
 
-def landed_to_master(landed: DataFrame) -> DataFrame:
-    """Project landed lines to the seven master data columns (plus line_no)."""
-    extra = [c for c in ("line_no",) if c in landed.columns]
+def landed_to_master(landed: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Project landed lines to the seven master data columns (plus ``keep``)."""
+    extra = [c for c in keep if c in landed.columns]
     return landed.select(
         *extra,
         F.col("zip_code7").alias("postal_code"),
@@ -31,9 +31,9 @@ def landed_to_master(landed: DataFrame) -> DataFrame:
     )
 
 
-def landed_to_keys(landed: DataFrame) -> DataFrame:
-    """Project landed del lines to the four key columns (plus line_no)."""
-    extra = [c for c in ("line_no",) if c in landed.columns]
+def landed_to_keys(landed: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Project landed del lines to the four key columns (plus ``keep``)."""
+    extra = [c for c in keep if c in landed.columns]
     return landed.select(
         *extra, F.col("zip_code7").alias("postal_code"), "prefecture", "city", "town"
     )
