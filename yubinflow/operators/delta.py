@@ -80,7 +80,8 @@ def upsert(
     """Merge one key-unique add set (``KEY`` + ``KANA``) into the master.
 
     Matched rows take the add's kana and keep ``id``; their ``run_id`` becomes
-    ``run_id`` only when the kana really change, so a re-run is a no-op.
+    ``run_id`` only when the kana really change, so a re-run is a no-op (with
+    no ``run_id`` they keep theirs and inserted rows get NULL).
     Unmatched adds get ids above ``high_water`` (default: the master's
     highest id) in ascending key order and ``run_id``.
     """
@@ -104,7 +105,11 @@ def upsert(
         "prefecture",
         "city",
         "town",
-        F.when(changed, stamp).otherwise(F.col("run_id")).alias("run_id"),
+        (
+            F.when(changed, stamp).otherwise(F.col("run_id"))
+            if run_id is not None
+            else F.col("run_id")
+        ).alias("run_id"),
     )
     matched_keys = master.select(*KEY).join(adds.select(*KEY), KEY, "left_semi").distinct()
     new_rows = adds.join(matched_keys, KEY, "left_anti").select(*KEY, *KANA)
