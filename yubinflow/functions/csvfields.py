@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from yubinflow.schemas import LANDED_FIELDS
 
 # One field after its leading comma: a quoted section plus any tail, or a
-# run of non-comma characters.
-FIELD_TOKEN = r',("(?:[^"]|"")*"[^,]*|[^,]*)'
-QUOTED_PREFIX = r'^"(?:[^"]|"")*"'
-QUOTED_BODY = r'(?s)^"((?:[^"]|"")*)"'
-QUOTED_TAIL = r'(?s)^"(?:[^"]|"")*"(.*)$'
+# run of non-comma characters.  The quoted section is written as an
+# unrolled loop with possessive quantifiers, so Java's regex engine scans
+# long fields without recursion or backtracking.
+FIELD_TOKEN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+QUOTED_PREFIX = r'^"[^"]*+(?:""[^"]*+)*+"'
+QUOTED_BODY = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"'
+QUOTED_TAIL = r'(?s)^"[^"]*+(?:""[^"]*+)*+"(.*)$'
 
 
 def field_tokens(line: Column) -> Column:

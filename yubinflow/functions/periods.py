@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ def file_yymm(file_name: Column) -> Column:
     )
 
 
+def is_valid_yymm_text(yymm: str) -> bool:
+    """Driver-side check of a month string given as an option."""
+    return re.fullmatch(r"[0-9]{2}(0[1-9]|1[0-2])", yymm) is not None
+
+
 def next_yymm(yymm: str) -> str:
     """The calendar month after ``yymm`` (driver-side helper)."""
     year, month = int(yymm[:2]), int(yymm[2:])

@@ -111,19 +111,24 @@ def rerun_month_noop_job(
     return multiset_diff(first, second.master, columns, "first", "second")
 
 
-def month_chain_sql(months: list[str], run_id: int | None = None) -> str:
-    """DuckDB CTEs ``m0`` (the master) to ``mN`` (after each month), after FEED_LINES_CTE."""
-    run = "NULL" if run_id is None else str(run_id)
+def month_chain_sql(months: list[str], run_id: int | list[int | str] | None = None) -> str:
+    """DuckDB CTEs ``m0`` (the master) to ``mN`` (after each month), after FEED_LINES_CTE.
+
+    ``run_id`` is one id for every month, one per month (an id or an SQL
+    expression), or None.
+    """
+    runs = run_id if isinstance(run_id, list) else [run_id] * len(months)
     parts = ["hw0 AS (SELECT coalesce(max(id), 0) AS h FROM postal_codes)", "m0 AS (SELECT * FROM postal_codes)"]
     key_eq = "{x}.postal_code = {y}.postal_code AND {x}.prefecture = {y}.prefecture AND {x}.city = {y}.city AND {x}.town = {y}.town"
     for i, month in enumerate(months, start=1):
+        run = "NULL" if runs[i - 1] is None else str(runs[i - 1])
         add, dele = month_file_names(month)
         prev = f"m{i - 1}"
         changed = (
             "a.postal_code IS NOT NULL AND (a.prefecture_katakana <> m.prefecture_katakana "
             "OR a.city_katakana <> m.city_katakana OR a.town_katakana <> m.town_katakana)"
         )
-        stamp = "m.run_id" if run_id is None else f"CASE WHEN {changed} THEN {run} ELSE m.run_id END"
+        stamp = "m.run_id" if runs[i - 1] is None else f"CASE WHEN {changed} THEN {run} ELSE m.run_id END"
         parts.append(
             f"""a{i} AS (SELECT zip_code7 AS postal_code, prefecture, city, town,
         arg_max(prefecture_katakana, line_no) AS prefecture_katakana,

@@ -130,7 +130,7 @@ def _duckdb_parsed(source: str) -> str:
     )
 
 
-FIELD_TOKEN_SQL = ''',("(?:[^"]|"")*"[^,]*|[^,]*)'''
+FIELD_TOKEN_SQL = ''',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'''
 
 # DuckDB SQL of the load check's first failing reason, over parsed columns.
 REJECT_REASON_SQL = (
