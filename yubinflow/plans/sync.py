@@ -114,6 +114,7 @@ def sync_delta_month(
     files: DataFrame | None = None,
     keep: int = 3,
     order: str = "add_del",
+    notes: str = "",
 ) -> RunOutcome:
     """Apply month ``yymm`` of ``lines`` to the live master of ``table``."""
     started = datetime.now()
@@ -128,7 +129,7 @@ def sync_delta_month(
     if missing or any(bad for _, bad in stats.values()):
         doc = errors_document(parsed.filter(F.col("reason").isNotNull()), missing)
         wh.empty_staging()
-        wh.record_run(_run_row(source, "diff", as_of, started, FAILED, landed_rows, doc, run_id), files)
+        wh.record_run(_run_row(source, "diff", as_of, started, FAILED, landed_rows, doc, run_id, notes), files)
         return RunOutcome(run_id, "diff", yymm, FAILED, landed_rows, doc)
     staged = wh.stage(_landed(parsed))
     master = wh.live(table)
@@ -143,7 +144,7 @@ def sync_delta_month(
     )
     published = wh.publish(result.master, table, run_id=run_id, high_water=result.high_water, last_month=yymm)
     wh.expire(table, keep=keep)
-    wh.record_run(_run_row(source, "diff", as_of, started, SUCCEEDED, landed_rows, "{}", run_id), files)
+    wh.record_run(_run_row(source, "diff", as_of, started, SUCCEEDED, landed_rows, "{}", run_id, notes), files)
     wh.empty_staging()
     return RunOutcome(run_id, "diff", yymm, SUCCEEDED, landed_rows, "{}", published.snapshot_name)
 
