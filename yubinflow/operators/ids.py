@@ -6,17 +6,24 @@ partition and given their position there; the partitioned result is
 checkpointed so the sampled range boundaries cannot change between the
 count and the final read.  Only one count per partition reaches the Spark
 driver, and ids are ``start + rows in earlier partitions + position``.
+
+Rows are counted first.  When the count is at most ``small`` (a month's
+inserts, typically), one ordered window numbers them: a single task over
+a checked, bounded number of rows, with no sampling or checkpoint job.
 """
 
 from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yubinflow.session import ensure_checkpoint_dir
 
+# Largest row count numbered by one ordered window in a single task.
+SMALL_NUMBERING = 1_000_000
+
 
 def number_rows(
     rows: DataFrame,
@@ -24,6 +31,7 @@ def number_rows(
     start: int,
     column: str = "id",
     partitions: int | None = None,
+    small: int = SMALL_NUMBERING,
 ) -> tuple[DataFrame, int]:
     """Give rows ids ``start+1, start+2, ...`` in ascending ``order``.
 
@@ -33,6 +41,11 @@ def number_rows(
     the numbered rows and the number of rows numbered.
     """
     spark = rows.sparkSession
+    total = rows.count()
+    if total <= small:
+        ordered = Window.orderBy(*[F.col(c).asc() for c in order])
+        numbered = rows.withColumn(column, F.lit(start).cast("long") + F.row_number().over(ordered))
+        return numbered, total
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (

@@ -89,6 +89,16 @@ def apply_month(
     )
 
 
+def month_inputs(lines: DataFrame, months: list[str]) -> DataFrame:
+    """Loadable lines of the latest add and del deliveries of ``months``, once.
+
+    The file-name filter reaches the Parquet scan; the parsed result is
+    checkpointed so a replay of many months parses the feed one time.
+    """
+    names = [n for m in months for n in month_file_names(m)]
+    return current_loadable(lines, *names).checkpoint(eager=True)
+
+
 def apply_months(
     master: DataFrame,
     lines: DataFrame,
@@ -98,20 +108,23 @@ def apply_months(
 ) -> DataFrame:
     """Replay months in order, each applied to the previous result.
 
-    Each intermediate master is checkpointed to the shared checkpoint
-    folder, which cuts the lineage so month *n* does not recompute months
-    1..n-1, and keeps the replay recoverable after a lost executor.
+    The months' lines are parsed once (:func:`month_inputs`).  Each
+    intermediate master is checkpointed to the shared checkpoint folder,
+    which cuts the lineage so month *n* does not recompute months 1..n-1,
+    and keeps the replay recoverable after a lost executor.
     ``on_month(yymm, before, after)`` is called after each month.
     """
     from yubinflow.operators.delta import max_id
 
+    prepared = month_inputs(lines, months)
     high_water = max_id(master)
     current = master
     for yymm in months:
-        result = apply_month(
+        add_name, del_name = month_file_names(yymm)
+        result = apply_delta(
             current,
-            lines,
-            yymm,
+            landed_to_master(prepared.filter(F.col("file_name") == add_name)),
+            landed_to_keys(prepared.filter(F.col("file_name") == del_name)),
             run_id=(run_ids or {}).get(yymm),
             high_water=high_water,
         )

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from yubinflow.functions.periods import month_file_names, month_range
 from yubinflow.operators.compare import multiset_diff
-from yubinflow.operators.delta import landed_to_master, max_id
+from yubinflow.operators.delta import landed_to_keys, landed_to_master, max_id
 from yubinflow.plans.delta_jobs import DEFAULT_MONTH, DEFAULT_RUN_ID
-from yubinflow.plans.months import apply_month, apply_months, month_adds, month_dels
+from yubinflow.plans.months import apply_month, apply_months, month_inputs
 from yubinflow.schemas import FULL_FILE, KEY, MASTER_COLUMNS, MASTER_DATA
 from yubinflow.sources.feed import FEED_LINES_CTE, current_loadable
 from yubinflow.sources.tables import read_table
@@ -66,10 +66,11 @@ def key_change_history(
     """Per month and touched key: the event and the kana before and after."""
     events: list[DataFrame] = []
 
+    prepared = month_inputs(lines, months)
+
     def record(yymm: str, before: DataFrame, after: DataFrame) -> None:
-        touched = (
-            month_adds(lines, yymm).select(*KEY).unionByName(month_dels(lines, yymm).select(*KEY))
-        ).distinct()
+        names = month_file_names(yymm)
+        touched = landed_to_keys(prepared.filter(F.col("file_name").isin(*names))).select(*KEY).distinct()
         b = _kana_by_key(before, touched).withColumnRenamed("_kana", "kana_before").withColumn(
             "_in_before", F.lit(True)
         )

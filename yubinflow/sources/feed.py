@@ -46,15 +46,24 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Count rows repeating ``(file_name, arrived_at, line_no)`` once."""
-    return lines.dropDuplicates(LINE_ID)
+    """Count rows repeating ``(file_name, arrived_at, line_no)`` once.
+
+    Such rows are copies of one line, so a distinct over all columns (a
+    hash aggregate, combined map-side) keeps one of each.
+    """
+    return lines.distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``n_fields`` and the 15 positional text fields to each line."""
     passthrough = [c for c in lines.columns if c != "_fields"]
     fields = lines.select(*passthrough, line_fields(F.col("line")).alias("_fields"))
-    return fields.select(*passthrough, *bind_fields(F.col("_fields")))
+    # Emitting the fields through a one-row generator makes them real
+    # columns: filters on them cannot be rewritten into the regex
+    # expression, so each line is split once however many fields a check
+    # reads.
+    bound = F.inline(F.array(F.struct(*bind_fields(F.col("_fields")))))
+    return fields.select(*passthrough, bound)
 
 
 def reject_reason() -> Column:
