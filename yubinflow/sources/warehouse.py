@@ -337,25 +337,35 @@ class Warehouse:
         if not self.has_ledger():
             return None
         run_id = run.get("run_id") or self.next_run_id()
-        row = {**{c: None for c in RUN_COLUMNS}, "errors": "{}", "notes": "", "landed_rows": 0, **run}
-        row["run_id"] = run_id
-        if row.get("errors") is None:
-            row["errors"] = "{}"
-        self.spark.createDataFrame([tuple(row[c] for c in RUN_COLUMNS)], RUNS_SCHEMA).coalesce(
-            1
-        ).write.mode("append").parquet(self.ledger_path("ingestion_runs"))
+        with_id = files.withColumn("run_id", F.lit(run_id).cast("long")) if files is not None else None
+        self.record_runs([{**run, "run_id": run_id}], with_id)
+        return run_id
+
+    def record_runs(self, runs: list[dict], files: DataFrame | None = None) -> None:
+        """Append several runs (each with its ``run_id``) and their files at once.
+
+        ``files`` carries a ``run_id`` column naming the run of each file.
+        """
+        if not self.has_ledger():
+            return
+        rows = []
+        for run in runs:
+            row = {**{c: None for c in RUN_COLUMNS}, "notes": "", "landed_rows": 0, **run}
+            if row.get("errors") is None:
+                row["errors"] = "{}"
+            rows.append(tuple(row[c] for c in RUN_COLUMNS))
+        self.spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.ledger_path("ingestion_runs")
+        )
         if files is not None:
             top = self.files().agg(F.max("file_id")).first()[0] or 0
             numbered, _ = number_rows(
-                files.select("source_uri", "file_name", "size_bytes", "hash_sha256"),
-                ["source_uri"],
+                files.select("run_id", "source_uri", "file_name", "size_bytes", "hash_sha256"),
+                ["run_id", "source_uri", "hash_sha256"],
                 int(top),
                 column="file_id",
             )
-            numbered.withColumn("run_id", F.lit(run_id).cast("long")).select(*FILE_COLUMNS).write.mode(
-                "append"
-            ).parquet(self.ledger_path("ingestion_files"))
-        return run_id
+            numbered.select(*FILE_COLUMNS).write.mode("append").parquet(self.ledger_path("ingestion_files"))
 
     # -- staging -----------------------------------------------------------
     def stage(self, landed: DataFrame) -> DataFrame:
