@@ -35,12 +35,22 @@ def field_tokens(line: Column) -> Column:
 
 
 def decode_token(token: Column) -> Column:
-    """Value of one raw token: unquoted, NULL when bare and empty."""
+    """Value of one raw token: unquoted, NULL when bare and empty.
+
+    Tokens without a quote, and tokens that are one quoted section with no
+    quote inside, are decoded by plain string tests; only the rest (doubled
+    quotes, text after the closing quote) take the regexes.
+    """
+    inner = F.substring(token, 2, F.length(token) - 2)
+    plain_quoted = (
+        token.startswith('"') & token.endswith('"') & (F.length(token) >= 2) & (F.instr(inner, '"') == 0)
+    )
     body = F.regexp_replace(F.regexp_extract(token, QUOTED_BODY, 1), '""', '"')
     tail = F.regexp_extract(token, QUOTED_TAIL, 1)
     return (
-        F.when(token.rlike(QUOTED_PREFIX), F.concat(body, tail))
-        .when(token == "", F.lit(None).cast("string"))
+        F.when(~token.contains('"'), F.when(token == "", F.lit(None).cast("string")).otherwise(token))
+        .when(plain_quoted, inner)
+        .when(token.rlike(QUOTED_PREFIX), F.concat(body, tail))
         .otherwise(token)
     )
 
