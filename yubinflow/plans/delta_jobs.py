@@ -87,7 +87,7 @@ def full_load_job(spark: SparkSession, folder: str, run_id: int | None = DEFAULT
 
 _ADD, _DEL = month_file_names(DEFAULT_MONTH)
 
-_MONTH_CTE = (
+MONTH_CTE = (
     FEED_LINES_CTE
     + f""",
 adds_last AS (
@@ -125,12 +125,12 @@ upserted AS (SELECT * FROM updated UNION ALL SELECT * FROM inserted)
 )
 
 # Master after the default month's add file only.
-UPSERTED_MASTER_SQL = "WITH " + _MONTH_CTE + "SELECT * FROM upserted"
+UPSERTED_MASTER_SQL = "WITH " + MONTH_CTE + "SELECT * FROM upserted"
 
 # Master without the rows keyed in the default month's del file.
 MASTER_AFTER_DELETE_SQL = (
     "WITH "
-    + _MONTH_CTE
+    + MONTH_CTE
     + """SELECT * FROM postal_codes m WHERE NOT EXISTS (
   SELECT 1 FROM del_keys d WHERE d.postal_code = m.postal_code
   AND d.prefecture = m.prefecture AND d.city = m.city AND d.town = m.town)"""
@@ -139,7 +139,7 @@ MASTER_AFTER_DELETE_SQL = (
 # Master after the default month applied add first, then delete.
 MASTER_AFTER_DELTA_SQL = (
     "WITH "
-    + _MONTH_CTE
+    + MONTH_CTE
     + """SELECT * FROM upserted u WHERE NOT EXISTS (
   SELECT 1 FROM del_keys d WHERE d.postal_code = u.postal_code
   AND d.prefecture = u.prefecture AND d.city = u.city AND d.town = u.town)"""
@@ -148,7 +148,7 @@ MASTER_AFTER_DELTA_SQL = (
 # Master after the default month applied delete first, then upsert.
 MASTER_AFTER_DEL_ADD_SQL = (
     "WITH "
-    + _MONTH_CTE
+    + MONTH_CTE
     + f""",
 kept AS (SELECT * FROM postal_codes m WHERE NOT EXISTS (
   SELECT 1 FROM del_keys d WHERE d.postal_code = m.postal_code
@@ -177,7 +177,7 @@ SELECT * FROM kept_updated UNION ALL SELECT * FROM kept_inserted"""
 )
 
 # The default month's inserted rows numbered above the master's highest id.
-INSERTED_IDS_SQL = "WITH " + _MONTH_CTE + (
+INSERTED_IDS_SQL = "WITH " + MONTH_CTE + (
     "SELECT id, postal_code, prefecture_katakana, city_katakana, town_katakana, "
     "prefecture, city, town FROM inserted"
 )
