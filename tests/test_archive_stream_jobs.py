@@ -66,6 +66,8 @@ LINES = [
 
 
 def _lab_archives(spark):
+    # A good archive, an empty one, a truncated one and a saved error page,
+    # all made up for the test.
     good = _zip({"utf_add_2505.csv": ("\r\n".join(LINES) + "\r\n").encode("utf-8")})
     return _listing(
         spark,

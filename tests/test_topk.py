@@ -1,0 +1,26 @@
+"""The first rows of every group, against a brute-force ranking."""
+
+from __future__ import annotations
+
+import pytest
+
+from yubinflow.operators.topk import first_rows
+
+
+@pytest.mark.parametrize("k", [1, 3, 100])
+def test_first_rows_match_sorted_groups(spark, k):
+    # A hot group with a third of the rows, a NULL group, and short groups.
+    rows = [("hot", f"f{i % 4}", i) for i in range(600)]
+    rows += [(None, "f0", i) for i in range(50)]
+    rows += [(f"g{i % 40}", f"f{i % 3}", i) for i in range(1150)]
+    df = spark.createDataFrame(rows, "source string, file string, line int").repartition(9)
+    got = [tuple(r) for r in first_rows(df, ["source"], ["file", "line"], k).collect()]
+    groups: dict = {}
+    for row in rows:
+        groups.setdefault(row[0], []).append(row)
+    want = [row for members in groups.values() for row in sorted(members, key=lambda r: (r[1], r[2]))[:k]]
+
+    def key(r):
+        return (r[0] is not None, r[0] or "", r[1], r[2])
+
+    assert sorted(got, key=key) == sorted(want, key=key)

@@ -1,0 +1,48 @@
+"""The first k rows of every group, exactly, without one task per group.
+
+A window partitioned by the group would sort a whole group in one task, and
+one source or one delivery can hold a large share of all rows.  Instead
+every task keeps at most ``k`` rows per group of what it reads (a bounded
+local top-k over Arrow batches), and only those candidates, at most ``k``
+per group per task, are ranked by a window.  The result is exact: the
+first ``k`` rows of a group are among the first ``k`` of every task that
+holds them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _local_first(group: list[str], order: list[str], k: int):
+    by = group + order
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            merged = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            # Ascending with missing values first, as Spark sorts; strings
+            # compare by code point, which is Spark's UTF-8 byte order.
+            merged = merged.sort_values(by, na_position="first", kind="stable")
+            kept = merged.groupby(group, dropna=False, sort=False).head(k)
+        if kept is not None:
+            yield kept
+
+    return keep
+
+
+def first_rows(df: DataFrame, group: list[str], order: list[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each ``group`` in ascending ``order``.
+
+    ``order`` should make rows of a group distinct, or ties are broken
+    arbitrarily.
+    """
+    candidates = df.mapInPandas(_local_first(group, order, k), df.schema)
+    rank = Window.partitionBy(*group).orderBy(*order)
+    return candidates.withColumn("_rank", F.row_number().over(rank)).filter(F.col("_rank") <= k).drop("_rank")
