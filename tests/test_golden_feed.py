@@ -133,3 +133,20 @@ def test_trailing_cr_and_bom_stay_in_fields(spark):
     assert row["local_government_code"].startswith("﻿")
     assert row["update_reason"] == "2\r"
     assert reject_rows(_one_line_file(spark, line)).count() == 0
+
+
+def test_read_feed_csv_gives_feed_lines(spark, tmp_path):
+    from tests.golden import feed_rows
+    from yubinflow.sources.feed import read_feed_csv
+
+    # The made-up full file with CRLF ends and a leading byte-order mark.
+    lines = ["﻿" + FULL[0], *FULL[1:]]
+    (tmp_path / "utf_ken_all.csv").write_bytes(("\r\n".join(lines) + "\r\n").encode("utf-8"))
+    (tmp_path / "notes.txt").write_bytes(b"not a feed file")
+    read = read_feed_csv(spark, str(tmp_path)).collect()
+    got = sorted((r["file_name"], r["line_no"], r["byte_offset"], r["line"]) for r in read)
+    want = sorted(row[:4] for row in feed_rows({"utf_ken_all.csv": lines}))
+    assert got == want
+    parsed = parse_lines(read_feed_csv(spark, str(tmp_path))).orderBy("line_no").collect()
+    assert parsed[0]["local_government_code"] == "﻿01101"
+    assert parsed[3]["town"] == '四町"東",西'

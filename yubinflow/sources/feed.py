@@ -29,6 +29,25 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_feed_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Feed CSV files under ``root`` as feed lines, one row per CRLF-ended line.
+
+    ``arrived_at`` is the file's modification time.  Line numbers and byte
+    offsets need a file's whole byte stream, so each file is split by one
+    task (the feed's files are tens of megabytes, not terabytes).
+    """
+    from yubinflow.sources.archives import file_name_of, read_landing, split_text_files
+
+    lines = split_text_files(read_landing(spark, root, glob))
+    return lines.select(
+        file_name_of(F.col("path")).alias("file_name"),
+        "line_no",
+        "byte_offset",
+        "line",
+        F.col("modification_time").cast("timestamp_ntz").alias("arrived_at"),
+    )
+
+
 def for_files(lines: DataFrame, *file_names: str) -> DataFrame:
     """Lines of the named files; the filter is pushed to the Parquet scan."""
     return lines.filter(F.col("file_name").isin(*file_names))
