@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yubinflow.llm.shared import saved
-from yubinflow.llm.tokens import Encoder
+from yubinflow.llm.tokens import encoder
 
 PIECES_PER_GROUP = 50_000
 
@@ -35,11 +35,11 @@ def document_pieces(
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer_file), end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer_file).encode, end_id.to_bytes(4, "little")
         for batch in batches:
             found = []
             for doc, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                ids = encoder.encode(text or "") + end
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                 for piece, (first, last) in enumerate(zip(cuts, cuts[1:], strict=False)):

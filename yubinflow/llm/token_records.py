@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yubinflow.llm.tokens import Encoder
+from yubinflow.llm.tokens import encoder
 
 _HEAD = struct.Struct("<QI")
 _DOC = struct.Struct("<qB")
@@ -88,12 +88,12 @@ def write_records(
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file)
-        width = 2 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else 4
+        tokens = encoder(tokenizer_file)
+        width = 2 if max(tokens.vocabulary_size - 1, end_id) < 1 << 16 else 4
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             framed = [
-                frame(doc, encoder.encode(text or "") + end, width)
+                frame(doc, tokens.encode(text or "") + end, width)
                 for doc, text in zip(*(column.to_pylist() for column in batch.columns), strict=True)
             ]
             # The record's own newline is the separator of the text writer.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,9 +20,9 @@ _WORD_AND_REST = re.compile(r"([ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)",
 
 
 class Encoder:
-    """A tokenizer file's encoder; one per process, with a memory of bounded size."""
+    """A tokenizer file's encoder, with a memory of bounded size for chunks of text."""
 
-    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._remembered = remembered
@@ -55,3 +57,11 @@ class Encoder:
     def _direct(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in encoded]
+
+
+@cache
+def encoder(tokenizer_file: str) -> Encoder:
+    """This process's encoder for a file, shared by all tasks that run in it."""
+    # Spark runs a task per core, so threads inside a task only get in the way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Encoder(tokenizer_file)
