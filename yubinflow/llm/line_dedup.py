@@ -99,11 +99,15 @@ def drop_repeated_lines(
     """
     windows = saved(passage_windows(docs, id_col, text_col, min_words), "line-windows")
     runs = repeated_runs(windows).select("doc", F.explode(F.sequence("first", "last")).alias("line"))
-    cuts = saved(runs.groupBy("doc").agg(F.collect_set("line").alias("_cut")), "line-cuts")
+    cuts = saved(runs.groupBy("doc").agg(F.collect_set("line").alias("cut")), "line-cuts")
     columns = [c for c in docs.columns if c != "lines_removed"]
-    joined = docs.select(*columns).join(cuts, docs[id_col].cast("long") == F.col("doc"), "left")
-    kept = F.filter(F.split(text_col, "\n", -1), lambda line, at: ~F.array_contains("_cut", at))
+    # The row stays one column until the end, so that no name in it can clash.
+    rows = docs.select(F.struct(*columns).alias("row"))
+    joined = rows.join(cuts, F.col("row")[id_col].cast("long") == F.col("doc"), "left")
+    text = F.col("row")[text_col]
+    kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("cut", at))
+    changed = F.when(F.col("cut").isNull(), text).otherwise(F.array_join(kept, "\n"))
     return joined.select(
-        *[F.when(F.col("_cut").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_col else c for c in columns],
-        F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).alias("lines_removed"),
+        *[(changed if c == text_col else F.col("row")[c]).alias(c) for c in columns],
+        F.when(F.col("cut").isNull(), 0).otherwise(F.size("cut")).alias("lines_removed"),
     )
