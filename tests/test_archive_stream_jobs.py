@@ -8,6 +8,7 @@ round trip, and the sketches against exact figures.
 from __future__ import annotations
 
 import io
+import json
 import math
 import zipfile
 from collections import Counter
@@ -25,8 +26,12 @@ from yubinflow.plans import master_jobs as mj
 from yubinflow.plans import stream_jobs as st
 from yubinflow.plans import sync_jobs as sj
 from yubinflow.plans.stream_jobs import ARCHIVE_LISTING_SCHEMA
+from yubinflow.schemas import FEED_LINE_SCHEMA, FILES_SCHEMA
+from yubinflow.session import scratch_location
 from yubinflow.sources import archives as ar
 from yubinflow.sources.tables import read_table
+from yubinflow.sources.warehouse import Warehouse
+from yubinflow.streaming.validate_stream import start_line_validation
 
 CASES = [
     (aj.scan_feed_job, aj.SCANNED_ARCHIVES_SQL),
@@ -92,7 +97,7 @@ def test_unzip_round_trip_keeps_offsets_and_bom(spark):
     assert errors == [
         ("utf_add_2506.zip", "corrupt"),
         ("utf_del_2505.zip", "empty"),
-        ("utf_del_2506.zip", "corrupt"),
+        ("utf_del_2506.zip", "not_zip"),
     ]
 
 
@@ -128,13 +133,97 @@ def test_unzip_matches_python_zipfile_on_the_tables(spark, odd_dir):
     assert got == want
 
 
-def test_ingest_records_one_run_per_source(spark, odd_dir):
-    landed = aj.ingest_archives_job(spark, odd_dir)
-    archives = read_table(spark, odd_dir, "feed_archives")
-    sources = {r[0] for r in ar.with_names(archives.select("path")).select("source_system").distinct().collect()}
-    landed_sources = {r[0] for r in landed.select("source_system").distinct().collect()}
-    assert landed_sources <= sources
-    assert landed.filter(F.col("zip_code7").isNull()).count() == 0
+def test_ingest_fails_the_run_of_every_problem_and_lists_it(spark):
+    # Made-up archives of two sources; the second one's have nothing wrong.
+    good = ("\r\n".join(LINES[:2]) + "\r\n").encode("utf-8")
+    archives = _lab_archives(spark).union(
+        _listing(
+            spark,
+            {
+                "file:///landing/lab/utf_add_2504.zip": b"PK made up, cut short",
+                "file:///landing/lab/utf_del_2504.zip": _zip({"utf_del_2504.csv": good + b"\xff\xfe\r\n"}),
+                **{
+                    f"file:///landing/ok/utf_{kind}_2505.zip": _zip({f"utf_{kind}_2505.csv": good})
+                    for kind in ("add", "del")
+                },
+            },
+        )
+    )
+    wh = Warehouse(spark, scratch_location(spark, "ingest-test"))
+    wh.create_ledger()
+    landed = aj.ingest_archives(wh, archives, ["2505"])
+    assert Counter(r[0] for r in landed.select("source_system").collect()) == {"lab": 4, "ok": 4}
+    lab, ok = wh.runs().orderBy("run_id").collect()
+    assert (lab["source_system"], lab["status"], lab["landed_rows"]) == ("lab", "Failed", 4)
+    assert (ok["source_system"], ok["status"], ok["landed_rows"], ok["errors"]) == ("ok", "Succeeded", 4, "{}")
+    doc = json.loads(lab["errors"])
+    assert doc["count"] == 6
+    assert [(x["stage"], x["file"], x["line"], x["message"]) for x in doc["items"]] == [
+        ("fetch", "utf_add_2504.zip", None, "corrupt"),
+        ("fetch", "utf_add_2506.zip", None, "corrupt"),
+        ("fetch", "utf_del_2505.zip", None, "empty"),
+        ("fetch", "utf_del_2506.zip", None, "not_zip"),
+        ("land", "utf_add_2505.zip", 3, "column_count"),
+        ("land", "utf_del_2504.zip", 3, "invalid utf-8"),
+    ]
+    assert Counter(r["run_id"] for r in wh.files().collect()) == {lab["run_id"]: 6, ok["run_id"]: 2}
+
+
+def test_sync_from_archives_goes_on_after_the_last_applied_month(spark):
+    def archive(name, lines):
+        return {f"file:///landing/postal_utf/{name}.zip": _zip({f"{name}.csv": ("\r\n".join(lines) + "\r\n").encode("utf-8")})}
+
+    first, second = LINES[0].lstrip("\ufeff"), LINES[1]
+    wh = Warehouse(spark, scratch_location(spark, "archive-sync"))
+    wh.create_ledger()
+    files = {
+        **archive("utf_ken_all", [first]),
+        **archive("utf_add_2501", [second]),
+        **archive("utf_del_2501", [first]),
+        **archive("utf_add_2502", [first]),
+        "file:///landing/postal_utf/utf_del_2502.zip": b"PK made up, cut short",
+    }
+    outcomes = aj.sync_from_archives(wh, _listing(spark, files), full_month="2412")
+    assert [(o.mode, o.status) for o in outcomes] == [("full", "Succeeded"), ("diff", "Succeeded"), ("diff", "Failed")]
+    assert "corrupt" in outcomes[2].errors
+    assert [(r["id"], r["postal_code"], r["run_id"]) for r in wh.live("postal_codes").collect()] == [(2, "0600002", 2)]
+    recorded = {(r["run_id"], r["file_name"], r["size_bytes"]) for r in wh.files().collect()}
+    runs = {"utf_ken_all.zip": 1, "utf_add_2501.zip": 2, "utf_del_2501.zip": 2, "utf_add_2502.zip": 3, "utf_del_2502.zip": 3}
+    assert recorded == {(runs[name := path.rsplit("/", 1)[1]], name, len(blob)) for path, blob in files.items()}
+
+    files |= archive("utf_del_2502", [second])
+    again = aj.sync_from_archives(wh, _listing(spark, files), full_month="2412")
+    assert [(o.yymm, o.status) for o in again] == [("2502", "Succeeded")]
+    assert [r["postal_code"] for r in wh.live("postal_codes").collect()] == ["0600001"]
+
+
+def test_hash_check_uses_the_latest_fetch_even_if_it_failed(spark):
+    archives = _listing(spark, {f"file:///landing/lab/{name}.zip": b"abc" for name in ("same", "failed", "unknown")})
+    digest = "BA7816BF8F01CFEA414140DE5DAE2223B00361A396177A9CB410FF61F20015AD"
+    uri = "https://files.example.com/lab/utf/zip/"
+    files = spark.createDataFrame(
+        [(1, 1, uri + "same.zip", "same.zip", 9, "old"), (2, 1, uri + "same.zip", "same.zip", 3, digest),
+         (3, 1, uri + "failed.zip", "failed.zip", 3, digest), (4, 2, uri + "failed.zip", "failed.zip", 0, "")],
+        FILES_SCHEMA,
+    )
+    assert [tuple(r) for r in ar.verify_archive_hashes(archives, files).collect()] == [
+        ("file:///landing/lab/failed.zip", 4, 0, 3, "", digest.lower())
+    ]
+
+
+def test_rejects_arriving_out_of_order_are_each_reported_once(spark):
+    root = scratch_location(spark, "late-rejects")
+
+    def run(names):
+        for number, day in names:
+            row = [(f"f{number}.csv", 1, 0, "made-up bad line", datetime(2025, 1, day))]
+            spark.createDataFrame(row, FEED_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        lines = spark.readStream.schema(FEED_LINE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{root}/in")
+        start_line_validation(lines, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+        return sorted(r[0] for r in spark.read.parquet(f"{root}/out").select("file_name").collect())
+
+    assert run([(1, 20), (2, 30), (3, 1)]) == ["f1.csv", "f2.csv", "f3.csv"]
+    assert run([(3, 1), (4, 2)]) == ["f1.csv", "f2.csv", "f3.csv", "f4.csv"]
 
 
 def test_sync_stream_matches_catch_up(spark, odd_dir):
@@ -176,13 +265,12 @@ def test_run_duration_percentiles_within_one_percent_rank(spark, odd_dir):
             assert got[group][column] in allowed
 
 
-@pytest.mark.parametrize("small", [0, 1_000_000])
-def test_number_rows_matches_sorted_positions(spark, small):
+def test_number_rows_matches_sorted_positions(spark):
     # Repeated and null keys, and one key holding a third of the rows.
     keys = [(f"k{i % 97:03d}", i % 5 if i % 7 else None, i) for i in range(3000)]
     keys += [("hot", 1, 3000 + i) for i in range(1500)]
     rows = spark.createDataFrame(keys, "a string, b int, u int").repartition(7)
-    numbered, n = number_rows(rows, ["a", "b", "u"], start=41, small=small)
+    numbered, n = number_rows(rows, ["a", "b", "u"], start=41)
     got = numbered.orderBy("id").collect()
     assert n == len(keys)
     assert [r["id"] for r in got] == list(range(42, 42 + len(keys)))

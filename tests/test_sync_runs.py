@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 from datetime import date
 
+import pytest
+
 from tests.golden import ADD, DEL, FULL, feed_frame, month_files
 from yubinflow.plans import sync as sy
+from yubinflow.schemas import MASTER_SCHEMA
 from yubinflow.session import scratch_location
 from yubinflow.sources.warehouse import Warehouse
 
@@ -87,3 +90,42 @@ def test_rerunning_a_month_changes_nothing(spark):
     again = sy.sync(spark, wh, lines, today=SEPTEMBER, yymm="2508")
     assert again.status == sy.SUCCEEDED
     assert _rows(wh.live(TABLE)) == once
+
+
+def test_error_while_publishing_is_recorded_and_a_rerun_succeeds(spark, monkeypatch):
+    wh = _warehouse(spark)
+    lines = feed_frame(spark, {"utf_ken_all.csv": FULL, **month_files(ADD, DEL)})
+    sy.sync(spark, wh, lines, today=SEPTEMBER, full=True)
+    before = _rows(wh.live(TABLE))
+    with monkeypatch.context() as broken:
+        broken.setattr(wh, "publish", lambda *a, **k: (_ for _ in ()).throw(OSError("disk full, made up")))
+        with pytest.raises(OSError):
+            sy.sync(spark, wh, lines, today=SEPTEMBER, yymm="2508")
+    failed = wh.runs().filter("status = 'Failed'").collect()
+    assert len(failed) == 1 and "disk full" in failed[0]["errors"]
+    assert wh.staged().count() == 0 and _rows(wh.live(TABLE)) == before
+    assert sy.sync(spark, wh, lines, today=SEPTEMBER, yymm="2508").status == sy.SUCCEEDED
+
+
+def test_an_older_month_does_not_move_the_mark_back(spark):
+    wh = _warehouse(spark, ledger=False)
+    lines = feed_frame(spark, {"utf_ken_all.csv": FULL, **month_files(ADD, DEL)})
+    sy.sync_full_refresh(wh, lines, as_of=date(2025, 12, 1))
+    assert wh.last_month(TABLE) == "2511"
+    sy.sync(spark, wh, lines, today=SEPTEMBER, yymm="2508")
+    assert wh.last_month(TABLE) == "2511"
+
+
+def test_publishes_at_once_keep_their_data_and_true_counts(spark, monkeypatch):
+    wh = _warehouse(spark, ledger=False)
+    other = Warehouse(spark, wh.root)
+    master = spark.createDataFrame([(1, "0600001", "a", "b", "c", "d", "e", "f", 1)], MASTER_SCHEMA)
+    # Both take the same name and id, as two runs at the same moment would.
+    for one in (wh, other):
+        monkeypatch.setattr(one, "_snapshot_name", lambda table, day: f"{table}_20250902_01")
+        monkeypatch.setattr(one, "_last_snapshot_id", lambda: 7)
+    both = [wh.publish(master, TABLE), other.publish(master.union(master), TABLE)]
+    assert [spark.read.parquet(p.location).count() for p in both] == [p.n_rows for p in both] == [1, 2]
+    live = wh.snapshots().filter("is_live").collect()
+    assert len(live) == 1 and live[0]["location"] in {p.location for p in both}
+    assert spark.newSession().table(TABLE).count() == 2

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from yubinflow.functions.codes import reason_label, status_label
 from yubinflow.operators.delta import landed_to_keys, landed_to_master, last_add_per_key
-from yubinflow.operators.topk import first_rows
 from yubinflow.operators.validate import typed_flags, warning_condition
 from yubinflow.schemas import FULL_FILE, KANA, KEY
 from yubinflow.sources.feed import (
@@ -46,7 +45,8 @@ def errors_json(lines: DataFrame, limit: int = 100) -> DataFrame:
         .select(*DELIVERY, "line_no", "byte_offset", "reason")
     )
     counts = rejects.groupBy(*DELIVERY).agg(F.count("*").alias("n"))
-    ranked = first_rows(rejects, DELIVERY, ["line_no"], limit)
+    place = F.row_number().over(Window.partitionBy(*DELIVERY).orderBy("line_no"))
+    ranked = rejects.withColumn("_place", place).filter(F.col("_place") <= limit)
     items = ranked.groupBy(*DELIVERY).agg(
         F.array_sort(
             F.collect_list(

@@ -2,36 +2,21 @@
 
 A window with no partition would sort every row in a single task.  Instead
 the rows are range-partitioned on the order columns, sorted inside each
-partition and given their position there; the partitioned result is
-checkpointed so the sampled range boundaries cannot change between the
-count and the final read.  Only one count per partition reaches the Spark
-driver, and ids are ``start + rows in earlier partitions + position``.
-
-Rows are counted first.  When the count is at most ``small`` (a month's
-inserts, typically), one ordered window numbers them: a single task over
-a checked, bounded number of rows, with no sampling or checkpoint job.
+partition and given their position there.  An id is then ``start + rows in
+earlier partitions + position``.  The partitioned rows are checkpointed, so
+the sampled range boundaries cannot change between the count and the read.
 """
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yubinflow.session import ensure_checkpoint_dir
 
-# Largest row count numbered by one ordered window in a single task.
-SMALL_NUMBERING = 1_000_000
-
 
 def number_rows(
-    rows: DataFrame,
-    order: list[str],
-    start: int,
-    column: str = "id",
-    partitions: int | None = None,
-    small: int = SMALL_NUMBERING,
+    rows: DataFrame, order: list[str], start: int, column: str = "id", partitions: int | None = None
 ) -> tuple[DataFrame, int]:
     """Give rows ids ``start+1, start+2, ...`` in ascending ``order``.
 
@@ -41,11 +26,6 @@ def number_rows(
     the numbered rows and the number of rows numbered.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    if total <= small:
-        ordered = Window.orderBy(*[F.col(c).asc() for c in order])
-        numbered = rows.withColumn(column, F.lit(start).cast("long") + F.row_number().over(ordered))
-        return numbered, total
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -54,41 +34,14 @@ def number_rows(
         .withColumn("_part", F.spark_partition_id())
         # Position within the sorted partition: the low 33 bits of the
         # monotonically increasing id count rows inside one partition.
-        .withColumn(
-            "_pos",
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.col("_part").cast("long"), 33),
-        )
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
         .checkpoint(eager=True)
     )
-    counts = {
-        r["_part"]: r["n"]
-        for r in ranged.groupBy("_part").agg(F.count("*").alias("n")).collect()
-    }
-    offsets, running = {}, 0
-    for part in sorted(counts):
-        offsets[part] = running
-        running += counts[part]
-    if not offsets:
-        offset_col = F.lit(0).cast("long")
-    else:
-        table = F.create_map(
-            *[F.lit(x) for x in chain.from_iterable(sorted(offsets.items()))]
-        )
-        offset_col = F.element_at(table, F.col("_part")).cast("long")
-    numbered = ranged.withColumn(
-        column, F.lit(start).cast("long") + offset_col + F.col("_pos") + F.lit(1)
-    ).drop("_part", "_pos")
-    return numbered, running
-
-
-def fill_missing_ids(
-    rows: DataFrame, order: list[str], start: int, column: str = "id"
-) -> tuple[DataFrame, int]:
-    """Keep supplied ids and number the rows whose id is NULL after ``start``."""
-    if column not in rows.columns:
-        return number_rows(rows, order, start, column)
-    supplied = rows.filter(F.col(column).isNotNull())
-    missing = rows.filter(F.col(column).isNull()).drop(column)
-    numbered, n = number_rows(missing, order, start, column)
-    return supplied.unionByName(numbered), n
+    counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # One row per partition, so the broadcast stays small however many rows there are.
+    numbered = ranged.join(F.broadcast(before), "_part").withColumn(
+        column, F.lit(start).cast("long") + F.col("_before") + F.col("_pos") + F.lit(1)
+    )
+    return numbered.drop("_part", "_pos", "_before"), ranged.count()

@@ -13,11 +13,16 @@ Order of the steps, and why:
 5. Record the run and its files in the ledger (publish first: a crash in
    between leaves a correct master and a harmless re-run), then empty
    staging.
+
+An error while applying or publishing is recorded as a Failed run with its
+message and raised again; staging is emptied and the live master stays.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -25,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yubinflow.functions.periods import is_valid_yymm_text, month_file_names, next_yymm
-from yubinflow.operators.delta import apply_delta, full_load, landed_to_keys, landed_to_master, max_id
+from yubinflow.operators.delta import apply_delta, full_load, landed_to_keys, landed_to_master
 from yubinflow.operators.validate import typed_flags
 from yubinflow.schemas import FULL_FILE, LANDED_FIELDS
 from yubinflow.sources.feed import current_lines, month_lines, reject_reason
@@ -76,6 +81,30 @@ def errors_document(rejects: DataFrame, missing: list[str], limit: int = 100) ->
     return json.dumps({"count": count, "items": items[:limit]}, ensure_ascii=False, separators=(",", ":"))
 
 
+def checked_lines(lines: DataFrame, *file_names: str) -> DataFrame:
+    """Current lines of the files with the ``reason`` for which they can't load.
+
+    Lines may bring an ``error`` of their own, from before they were text.
+    """
+    parsed = current_lines(lines, *file_names)
+    if "error" in parsed.columns:
+        return parsed.withColumn("reason", F.coalesce("error", reject_reason()))
+    return parsed.withColumn("reason", reject_reason())
+
+
+@contextmanager
+def _recording_failure(wh: Warehouse, stage: str, files: DataFrame | None, run: dict) -> Iterator[None]:
+    """Record ``run`` as Failed if the steps inside raise an error."""
+    try:
+        yield
+    except Exception as error:
+        item = {"stage": stage, "file": None, "line": None, "offset": None, "message": str(error)[:1000]}
+        doc = json.dumps({"count": 1, "items": [item]}, ensure_ascii=False, separators=(",", ":"))
+        wh.empty_staging()
+        wh.record_run({**run, "status": FAILED, "errors": doc, "finished_at": datetime.now()}, files)
+        raise
+
+
 def _landed(parsed: DataFrame) -> DataFrame:
     return typed_flags(parsed).select("file_name", "line_no", *LANDED_FIELDS)
 
@@ -122,7 +151,7 @@ def sync_delta_month(
     if run_id is None and wh.has_ledger():
         run_id = wh.next_run_id()
     add, dele = month_file_names(yymm)
-    parsed = current_lines(lines, add, dele).withColumn("reason", reject_reason())
+    parsed = checked_lines(lines, add, dele)
     stats = _file_stats(parsed)
     missing = [name for name in (add, dele) if name not in stats]
     landed_rows = sum(n for n, _ in stats.values())
@@ -131,20 +160,26 @@ def sync_delta_month(
         wh.empty_staging()
         wh.record_run(_run_row(source, "diff", as_of, started, FAILED, landed_rows, doc, run_id, notes), files)
         return RunOutcome(run_id, "diff", yymm, FAILED, landed_rows, doc)
-    staged = wh.stage(_landed(parsed))
-    master = wh.live(table)
-    mark = max(wh.high_water(table), max_id(master))
-    result = apply_delta(
-        master,
-        landed_to_master(staged.filter(F.col("file_name") == add)),
-        landed_to_keys(staged.filter(F.col("file_name") == dele)),
-        order=order,
-        run_id=run_id,
-        high_water=mark,
-    )
-    published = wh.publish(result.master, table, run_id=run_id, high_water=result.high_water, last_month=yymm)
+    notes = notes or f"{stats[add][0]} add rows, {stats[dele][0]} del rows"
+    run = _run_row(source, "diff", as_of, started, SUCCEEDED, landed_rows, "{}", run_id, notes)
+    with _recording_failure(wh, "apply", files, run):
+        staged = wh.stage(_landed(parsed))
+        result = apply_delta(
+            wh.live(table),
+            landed_to_master(staged.filter(F.col("file_name") == add)),
+            landed_to_keys(staged.filter(F.col("file_name") == dele)),
+            order=order,
+            run_id=run_id,
+            high_water=wh.high_water(table),
+        )
+    with _recording_failure(wh, "publish", files, run):
+        # An older month applied again doesn't move the mark back.
+        last_month = max(yymm, wh.last_month(table) or yymm)
+        published = wh.publish(
+            result.master, table, run_id=run_id, high_water=result.high_water, last_month=last_month
+        )
     wh.expire(table, keep=keep)
-    wh.record_run(_run_row(source, "diff", as_of, started, SUCCEEDED, landed_rows, "{}", run_id, notes), files)
+    wh.record_run({**run, "finished_at": datetime.now()}, files)
     wh.empty_staging()
     return RunOutcome(run_id, "diff", yymm, SUCCEEDED, landed_rows, "{}", published.snapshot_name)
 
@@ -163,13 +198,14 @@ def sync_full_refresh(
     """Rebuild the master from the full file alone and publish it.
 
     An empty or rejected full file is refused: the run is Failed and the
-    live master stays.
+    live master stays.  ``last_month`` is the month whose state the file has,
+    by default the one before ``as_of``; later months are applied to it.
     """
     started = datetime.now()
     as_of = as_of or date.today()
     if run_id is None and wh.has_ledger():
         run_id = wh.next_run_id()
-    parsed = current_lines(lines, FULL_FILE).withColumn("reason", reject_reason())
+    parsed = checked_lines(lines, FULL_FILE)
     stats = _file_stats(parsed)
     n, bad = stats.get(FULL_FILE, (0, 0))
     if n == 0 or bad:
@@ -178,11 +214,14 @@ def sync_full_refresh(
         wh.empty_staging()
         wh.record_run(_run_row(source, "full", as_of, started, FAILED, n, doc, run_id), files)
         return RunOutcome(run_id, "full", None, FAILED, n, doc)
-    staged = wh.stage(_landed(parsed))
-    master = full_load(staged, run_id=run_id)
-    published = wh.publish(master, table, run_id=run_id, high_water=n, last_month=last_month)
+    run = _run_row(source, "full", as_of, started, SUCCEEDED, n, "{}", run_id)
+    last_month = last_month or previous_month_start(as_of).strftime("%y%m")
+    with _recording_failure(wh, "apply", files, run):
+        master = full_load(wh.stage(_landed(parsed)), run_id=run_id)
+    with _recording_failure(wh, "publish", files, run):
+        published = wh.publish(master, table, run_id=run_id, high_water=n, last_month=last_month)
     wh.expire(table, keep=keep)
-    wh.record_run(_run_row(source, "full", as_of, started, SUCCEEDED, n, "{}", run_id), files)
+    wh.record_run({**run, "finished_at": datetime.now()}, files)
     wh.empty_staging()
     return RunOutcome(run_id, "full", None, SUCCEEDED, n, "{}", published.snapshot_name)
 
@@ -194,13 +233,15 @@ def catch_up_months(
     source: str = "postal_utf",
     after: str | None = None,
     as_of: date | None = None,
+    files: DataFrame | None = None,
 ) -> list[RunOutcome]:
     """Apply every month after the last applied one, in order, until one fails.
 
     Months run from the one after ``after`` (default: the live snapshot's
     last month) up to the newest month with a file; the first month that
     is missing a file or has a rejected line is recorded as Failed and
-    ends the catch-up, leaving it and later months unapplied.
+    ends the catch-up, leaving it and later months unapplied.  ``files`` are
+    fetched archives; each run records those of its month.
     """
     last = after or wh.last_month(table)
     if last is None:
@@ -211,7 +252,8 @@ def catch_up_months(
     outcomes: list[RunOutcome] = []
     month = next_yymm(last)
     while newest is not None and month <= newest:
-        outcome = sync_delta_month(wh, lines, month, table=table, source=source, as_of=as_of)
+        own = files.filter(F.col("file_name").isin(*month_file_names(month, "zip"))) if files is not None else None
+        outcome = sync_delta_month(wh, lines, month, table=table, source=source, as_of=as_of, files=own)
         outcomes.append(outcome)
         if outcome.status != SUCCEEDED:
             break

@@ -12,6 +12,7 @@ TABLES = (
     "feed_archives",
     "snapshots",
     "sync_requests",
+    "main_archives",
 )
 
 

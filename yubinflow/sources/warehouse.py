@@ -2,8 +2,8 @@
 
 Everything lives under one root folder on shared storage:
 
-* ``snapshots/<table>/<snapshot_name>/`` - one Parquet folder per
-  published master, globally sorted by key.
+* ``snapshots/<table>/<snapshot_name>-<random>/`` - one Parquet folder per
+  published master, globally sorted by key.  No two publishes share one.
 * ``catalog/`` - an append-only Parquet log of publish and drop events.
   The live snapshot of a table is its newest published, undropped one, so
   switching readers is the single append of one small file, made only
@@ -20,6 +20,7 @@ after the last month applied.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -124,27 +125,28 @@ class Warehouse:
     def snapshots(self) -> DataFrame:
         """The catalog in the ``snapshots`` layout: one row per kept snapshot."""
         ev = self.events()
-        dropped = ev.filter(F.col("event") == "drop").select("snapshot_id")
-        kept = ev.filter(F.col("event") == "publish").join(dropped, "snapshot_id", "left_anti")
-        newest = kept.groupBy("table_name").agg(F.max("snapshot_id").alias("_live_id"))
+        # Two runs that publish at once can take the same id, never the same folder.
+        dropped = ev.filter(F.col("event") == "drop").select("snapshot_id", "location")
+        kept = ev.filter(F.col("event") == "publish").join(dropped, ["snapshot_id", "location"], "left_anti")
+        newest = kept.groupBy("table_name").agg(F.max(F.struct("snapshot_id", "location")).alias("_live"))
         return kept.join(newest, "table_name").select(
             "snapshot_id",
             "table_name",
             "snapshot_name",
             "created_at",
             "run_id",
-            (F.col("snapshot_id") == F.col("_live_id")).alias("is_live"),
+            (F.struct("snapshot_id", "location") == F.col("_live")).alias("is_live"),
             "location",
         ).select(*SNAPSHOT_COLUMNS)
 
     def live_event(self, table: str):
         """The newest kept publish event of ``table`` (one row) or None."""
         ev = self.events()
-        dropped = ev.filter(F.col("event") == "drop").select("snapshot_id")
+        dropped = ev.filter(F.col("event") == "drop").select("snapshot_id", "location")
         kept = ev.filter((F.col("event") == "publish") & (F.col("table_name") == table)).join(
-            dropped, "snapshot_id", "left_anti"
+            dropped, ["snapshot_id", "location"], "left_anti"
         )
-        return kept.orderBy(F.col("snapshot_id").desc()).limit(1).first()
+        return kept.orderBy(F.col("snapshot_id").desc(), F.col("location").desc()).limit(1).first()
 
     def live(self, table: str) -> DataFrame:
         """The live snapshot of ``table`` (an empty master when none)."""
@@ -246,46 +248,53 @@ class Warehouse:
         """
         now = now or datetime.now()
         name = self._snapshot_name(table, now.date())
-        location = f"{self.root}/snapshots/{table}/{name}"
+        location = f"{self.root}/snapshots/{table}/{name}-{uuid.uuid4().hex[:12]}"
         observed = Observation(f"publish_{name}")
-        rows = master.select(*MASTER_COLUMNS).observe(
+        # Observed after the sort, whose sampling reads the rows once more.
+        rows = master.select(*MASTER_COLUMNS).orderBy(*KEY).observe(
             observed, F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")
         )
         self._owned.add(location)
         try:
-            rows.orderBy(*KEY).write.mode("errorifexists").parquet(location)
+            rows.write.mode("errorifexists").parquet(location)
         except Exception:
             self._delete_owned(location)
             raise
         stats = observed.get
         n_rows = int(stats.get("rows") or 0)
         top_id = int(stats.get("max_id") or 0)
-        self._analyze(name, location)
+        self._analyze(location)
         top = self._last_snapshot_id()
         mark = max(high_water or 0, top_id)
         self._append_events(
             [(top + 1, table, name, now, run_id, location, "publish", n_rows, mark, last_month)]
         )
-        self.spark.read.parquet(location).createOrReplaceTempView(table)
+        # A lasting view: every session of the catalog reads the new snapshot by this name.
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{location}`")
         return Published(top + 1, name, location, n_rows)
 
-    def _analyze(self, name: str, location: str) -> None:
-        ident = f"`{name}`"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {ident} USING parquet LOCATION '{location}'")
+    @staticmethod
+    def statistics_table(location: str) -> str:
+        """The table that holds a snapshot's statistics, named after its folder."""
+        return "`" + location.rpartition("/")[2].replace("-", "_") + "`"
+
+    def _analyze(self, location: str) -> None:
+        ident = self.statistics_table(location)
+        self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{location}'")
         self.spark.sql(f"ANALYZE TABLE {ident} COMPUTE STATISTICS")
 
     def expire(self, table: str, keep: int = 3) -> list[str]:
         """Drop all but the live snapshot and the newest ``keep`` backups.
 
-        Catalog entries are dropped for every expired snapshot; files are
-        removed only for snapshots this object wrote in this run, the others
-        are returned for their owner to remove.
+        Catalog entries and statistics are dropped for every expired snapshot.
+        Files are removed only for snapshots this object wrote in this run; the
+        folders of the others are returned for their owner to remove.
         """
         from yubinflow.operators.snapshot_reports import expire_snapshots
 
         current = self.snapshots().filter(F.col("table_name") == table)
         expired = expire_snapshots(current, keep=keep).join(
-            current.select("snapshot_id", "location"), "snapshot_id"
+            current.filter(~F.col("is_live")).select("snapshot_id", "location"), "snapshot_id"
         )
         rows = expired.collect()  # bounded: one row per expired publish
         if not rows:
@@ -300,11 +309,22 @@ class Warehouse:
         )
         left = []
         for r in rows:
+            if r["location"].startswith(f"{self.root}/snapshots/"):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.statistics_table(r['location'])}")
             if not self._delete_owned(r["location"]):
                 left.append(r["location"])
         return left
 
     # -- ledger ------------------------------------------------------------
+    def append_runs(self, runs: DataFrame, files: DataFrame) -> None:
+        """Append runs and, after numbering them, their files, given as tables."""
+        if not self.has_ledger():
+            return
+        runs.select(*[F.col(f.name).cast(f.dataType) for f in RUNS_SCHEMA.fields]).write.mode("append").parquet(
+            self.ledger_path("ingestion_runs")
+        )
+        self._append_files(files)
+
     def create_ledger(self, runs: DataFrame | None = None, files: DataFrame | None = None) -> None:
         """Create the ledger tables, optionally seeded with earlier records."""
         runs = runs if runs is not None else self.spark.createDataFrame([], RUNS_SCHEMA)
@@ -358,14 +378,17 @@ class Warehouse:
             self.ledger_path("ingestion_runs")
         )
         if files is not None:
-            top = self.files().agg(F.max("file_id")).first()[0] or 0
-            numbered, _ = number_rows(
-                files.select("run_id", "source_uri", "file_name", "size_bytes", "hash_sha256"),
-                ["run_id", "source_uri", "hash_sha256"],
-                int(top),
-                column="file_id",
-            )
-            numbered.select(*FILE_COLUMNS).write.mode("append").parquet(self.ledger_path("ingestion_files"))
+            self._append_files(files)
+
+    def _append_files(self, files: DataFrame) -> None:
+        top = self.files().agg(F.max("file_id")).first()[0] or 0
+        numbered, _ = number_rows(
+            files.select("run_id", "source_uri", "file_name", "size_bytes", "hash_sha256"),
+            ["run_id", "source_uri", "hash_sha256"],
+            int(top),
+            column="file_id",
+        )
+        numbered.select(*FILE_COLUMNS).write.mode("append").parquet(self.ledger_path("ingestion_files"))
 
     # -- staging -----------------------------------------------------------
     def stage(self, landed: DataFrame) -> DataFrame:

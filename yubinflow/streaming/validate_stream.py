@@ -1,10 +1,8 @@
 """Validate feed lines continuously as files land.
 
-The rejected lines of each micro-batch are appended to a Parquet reject
-table through Spark's file sink, whose commit log together with the
-query checkpoint makes the output exactly-once across restarts.  Copies of
-a line share their ``arrived_at``, so de-duplication keeps state only
-until the watermark on ``arrived_at`` passes them.
+Each micro-batch adds its rejected lines to a Parquet reject table, but for
+those already there.  So every rejected line is reported once, however late it
+arrives and whether or not a batch is repeated after a stop.
 """
 
 from __future__ import annotations
@@ -16,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from yubinflow.schemas import FEED_LINE_SCHEMA
 from yubinflow.sources.feed import LINE_ID, parse_lines, reject_reason
 
+REJECT_SCHEMA = "file_name string, arrived_at timestamp_ntz, line_no long, byte_offset long, reason string"
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files ``<folder>/<name>.parquet`` (and later arrivals)."""
@@ -25,14 +25,12 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema, max_files:
     return reader.parquet(folder)
 
 
-def rejected_lines(lines: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Rejected lines of a stream of feed lines, each line once."""
-    # Watermarks need a zoned timestamp; the cast keeps the same instant order.
-    timed = lines.withColumn("_event", F.col("arrived_at").cast("timestamp")).withWatermark("_event", delay)
-    parsed = parse_lines(timed).withColumn("reason", reject_reason())
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Rejected feed lines with their reason, each line once."""
+    parsed = parse_lines(lines).withColumn("reason", reject_reason())
     return (
         parsed.filter(F.col("reason").isNotNull())
-        .dropDuplicates([*LINE_ID, "_event"])
+        .dropDuplicates(LINE_ID)
         .select("file_name", "arrived_at", "line_no", "byte_offset", "reason")
     )
 
@@ -41,13 +39,15 @@ def start_line_validation(
     lines: DataFrame, reject_table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the validation stream writing to ``reject_table``."""
-    writer = (
-        rejected_lines(lines)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", reject_table)
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        rejects = rejected_lines(batch)
+        reported = batch.sparkSession.read.schema(rejects.schema).parquet(reject_table)
+        rejects.join(reported, LINE_ID, "left_anti").write.mode("append").parquet(reject_table)
+
+    empty = lines.sparkSession.createDataFrame([], REJECT_SCHEMA)
+    empty.write.mode("append").parquet(reject_table)
+    writer = lines.writeStream.foreachBatch(add_new).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
