@@ -88,8 +88,8 @@ def drop_repeated_lines(
 
     A run is deleted, over its whole length, if it has at least ``min_words``
     words and the same lines stand in a document with a smaller id, or further
-    up in the same one without overlapping.  The first occurrence stays, so
-    every distinct line remains somewhere.
+    up in the same one without overlapping.  Blank lines inside it go with it.
+    The first occurrence stays, so every distinct line remains somewhere.
 
     Returns all rows and columns of ``docs`` with the text changed, plus
     ``lines_removed`` (int; a column of that name is replaced).  A document
