@@ -19,6 +19,7 @@ CASES = [
     (lj.find_files_job, lj.FILE_HISTORY_SQL),
     (lj.load_metrics_job, lj.LOAD_METRICS_SQL),
     (lj.source_health_job, lj.SOURCE_HEALTH_SQL),
+    (lj.source_freshness_job, lj.SOURCE_FRESHNESS_SQL),
     (lj.retry_chains_job, lj.RETRY_CHAINS_SQL),
     (lj.last_applied_month_job, lj.LAST_APPLIED_SQL),
     (lj.missing_months_job, lj.MISSING_MONTHS_SQL),

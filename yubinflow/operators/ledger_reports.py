@@ -7,7 +7,7 @@ need a second pass join a one-row-per-source aggregate back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -370,3 +370,23 @@ def orphan_rows(
         "table_name", "row_id", "run_id"
     )
 
+
+
+def source_freshness(runs: DataFrame, today: date) -> DataFrame:
+    """Per source, the last month synced against the one a run ``today`` would expect.
+
+    ``age_months`` is 0 if up to date, negative if ahead, and null for a source
+    that never succeeded.
+    """
+    succeeded = F.when(F.col("status") == SUCCEEDED, F.col("version_date"))
+    expected = F.add_months(F.trunc(F.lit(today), "month"), -1)
+
+    def months(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    return (
+        runs.groupBy("source_system")
+        .agg(F.max(succeeded).alias("last_version_date"))
+        .withColumn("expected_version_date", expected)
+        .withColumn("age_months", (months(F.col("expected_version_date")) - months(F.col("last_version_date"))).cast("long"))
+    )

@@ -6,7 +6,7 @@ after the tables.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ DEFAULT_NOW = datetime(2025, 7, 1, 0, 0, 0)
 RUN_SOURCE, RUN_STATUS = "postal_utf", "Failed"
 RUN_SINCE, RUN_UNTIL = datetime(2024, 6, 1), datetime(2025, 1, 1)
 FILE_NAME = "utf_add_2409.zip"
+# The day for which freshness is reported.
+FRESHNESS_DAY = date(2025, 7, 31)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,6 +69,11 @@ def source_health_job(spark: SparkSession, folder: str) -> DataFrame:
     return lr.source_health(_t(spark, folder, "ingestion_runs"))
 
 
+def source_freshness_job(spark: SparkSession, folder: str, today: date = FRESHNESS_DAY) -> DataFrame:
+    """Per source: the last month synced against the month expected today."""
+    return lr.source_freshness(_t(spark, folder, "ingestion_runs"), today)
+
+
 def retry_chains_job(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts per source and feed month."""
     return lr.retry_chains(_t(spark, folder, "ingestion_files"), _t(spark, folder, "ingestion_runs"))
@@ -319,3 +326,10 @@ FROM lv LEFT JOIN best b USING (table_name)"""
 EXPIRED_SNAPSHOTS_SQL = """SELECT snapshot_id, table_name, snapshot_name, created_at, run_id FROM (
   SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY created_at DESC, snapshot_id DESC) AS rn
   FROM snapshots WHERE is_live = false) WHERE rn > 3"""
+
+# The last month synced per source and how far it is behind.
+SOURCE_FRESHNESS_SQL = f"""WITH s AS (
+  SELECT source_system, max(version_date) FILTER (WHERE status = 'Succeeded') AS last_version_date,
+         CAST(date_trunc('month', DATE '{FRESHNESS_DAY}') - INTERVAL 1 MONTH AS DATE) AS expected_version_date
+  FROM ingestion_runs GROUP BY source_system)
+SELECT *, date_diff('month', last_version_date, expected_version_date) AS age_months FROM s"""
