@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yubinflow.functions.periods import month_file_names
-from yubinflow.operators.delta import apply_delta, landed_to_keys, landed_to_master
+from yubinflow.operators.delta import apply_delta, landed_to_keys, landed_to_master, max_id
+from yubinflow.schemas import KEY, MASTER_COLUMNS
 from yubinflow.sources.feed import (
     current_lines,
     current_loadable,
@@ -108,17 +109,21 @@ def apply_months(
 ) -> DataFrame:
     """Replay months in order, each applied to the previous result.
 
-    The months' lines are parsed once (:func:`month_inputs`).  Each
-    intermediate master is checkpointed to the shared checkpoint folder,
-    which cuts the lineage so month *n* does not recompute months 1..n-1,
-    and keeps the replay recoverable after a lost executor.
-    ``on_month(yymm, before, after)`` is called after each month.
-    """
-    from yubinflow.operators.delta import max_id
+    The months' lines are parsed once (:func:`month_inputs`).  Only master
+    rows whose key stands in one of them can change, so these alone go from
+    month to month; the rest of the master is joined once, however many
+    months there are.  Each month's rows are checkpointed to the shared
+    checkpoint folder, so month *n* does not recompute months 1..n-1 and the
+    replay survives a lost executor.
 
+    ``on_month(yymm, before, after)`` is called after each month with the
+    rows of all keys that any of the months touches.
+    """
     prepared = month_inputs(lines, months)
     high_water = max_id(master)
-    current = master
+    keys = landed_to_keys(prepared).select(*KEY).distinct()
+    untouched = master.join(keys, KEY, "left_anti").select(*MASTER_COLUMNS)
+    current = master.join(keys, KEY, "left_semi").select(*MASTER_COLUMNS).checkpoint(eager=True)
     for yymm in months:
         add_name, del_name = month_file_names(yymm)
         result = apply_delta(
@@ -133,4 +138,4 @@ def apply_months(
         if on_month is not None:
             on_month(yymm, current, after)
         current = after
-    return current
+    return untouched.unionByName(current)
