@@ -144,9 +144,13 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
         "doc", "shard", "position", (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     )
     in_shard = Window.partitionBy("shard").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per shard: shard names are in the order of their documents.
-    shards = records.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
-    before = F.sum("total").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    # One row per shard.  Names settle the order only where shards share an id;
+    # a longer name has a higher file number.
+    shards = records.groupBy("shard").agg(
+        F.sum("n_tokens").alias("total"), F.min("doc").alias("first"), F.max("doc").alias("last")
+    )
+    in_order = Window.orderBy("first", "last", F.length("shard"), "shard")
+    before = F.sum("total").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = shards.select("shard", F.coalesce(before, F.lit(0)).alias("shard_start"))
     return (
         records.withColumn("ahead", F.coalesce(F.sum("n_tokens").over(in_shard), F.lit(0)))
