@@ -7,7 +7,7 @@ import re
 from functools import cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 # Text is cut before a space or line break that follows another character.
 # Encoders with a split pattern always cut there too, so the parts' ids
@@ -15,6 +15,9 @@ from tokenizers import Tokenizer
 _CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # Other white space could join a run across such a cut.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
+# Stands between words that are encoded in one call.  Split patterns cut between
+# letters and digits, and no letter gives a digit's id.
+_BETWEEN = "0"
 # A word of plain or accented letters and the ASCII sign or digit after it.
 _WORD_AND_REST = re.compile(r"([ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)", re.DOTALL)
 
@@ -25,6 +28,7 @@ class Encoder:
     def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        [self._between_id] = self._tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self._remembered = remembered
         self._memo: dict[str, bytes] = {}
 
@@ -38,25 +42,39 @@ class Encoder:
             return self._direct([text])[0]
         chunks = _CHUNKS.findall(text)
         memo = self._memo
-        new = {chunk for chunk in chunks if chunk not in memo}
+        new = set(chunks).difference(memo)
         if new:
             if len(memo) + len(new) > self._remembered:
                 memo.clear()
                 new = set(chunks)
             self._learn(new)
-        return b"".join([memo[chunk] for chunk in chunks])
+        return b"".join(map(memo.__getitem__, chunks))
 
     def _learn(self, chunks: set[str]) -> None:
         cut = {chunk: found.groups() for chunk in chunks if (found := _WORD_AND_REST.fullmatch(chunk))}
         parts = chunks - cut.keys()
         parts.update(part for pair in cut.values() for part in pair)
-        wanted = [part for part in parts if part not in self._memo]
-        self._memo.update(zip(wanted, self._direct(wanted), strict=True))
+        wanted = parts.difference(self._memo)
+        words = [part for part in wanted if part.lstrip(" \n").isalpha()]
+        others = list(wanted.difference(words))
+        self._memo.update(zip(words, self._words(words), strict=True))
+        self._memo.update(zip(others, self._direct(others), strict=True))
         self._memo.update((chunk, self._memo[word] + self._memo[rest]) for chunk, (word, rest) in cut.items())
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of texts that are letters after white space, from one call for all of them."""
+        if not words:
+            return []
+        ids = np.array(self._encode([_BETWEEN.join(words)])[0].ids, "<u4")
+        ends = [*np.flatnonzero(ids == self._between_id).tolist(), len(ids)]
+        data = ids.tobytes()
+        return [data[4 * start : 4 * end] for start, end in zip([0, *(end + 1 for end in ends[:-1])], ends, strict=True)]
+
     def _direct(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in encoded]
+        return [np.array(x.ids, "<u4").tobytes() for x in self._encode(texts)]
+
+    def _encode(self, texts: list[str]) -> list[Encoding]:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @cache
