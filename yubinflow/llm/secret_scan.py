@@ -8,13 +8,14 @@ layer remembers which characters of the text it came from.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,7 +35,14 @@ _ASSIGNED = ("password", "passwd", "secret", "token", "api")
 _ENCODED = re.compile(r"%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 digits, also over several lines.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]++(?:[ \t\r]*+\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
+_DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
+_STANDARD = str.maketrans("-_", "+/")
+# No secret, and no base64 worth decoding, is shorter.
+_SHORTEST = 16
+_TEXT = re.compile(r"[^\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\x9f\ud800-\udfff]{%d,}" % _SHORTEST)
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 _BLOCK = 1 << 20
 
 
@@ -42,8 +50,8 @@ class Layer(NamedTuple):
     """A text and, for each of its characters, the span of the original it came from."""
 
     text: str
-    starts: list[int]
-    ends: list[int]
+    starts: Sequence[int]
+    ends: Sequence[int]
     path: str
 
 
@@ -66,22 +74,35 @@ def _readable(data: bytes) -> str | None:
     return text if all(ch.isprintable() or ch in "\t\r\n" for ch in text) else None
 
 
-def _replace(layer: Layer, pattern: re.Pattern, name: str, decode) -> Iterator[Layer]:
-    """The layer with every match decoded in place, if any can be."""
-    parts, starts, ends, at = [], [], [], 0
-    for m in pattern.finditer(layer.text):
-        decoded = decode(m[0])
-        if decoded is None:
-            continue
-        text, spans = decoded
-        parts += [layer.text[at : m.start()], text]
-        starts += layer.starts[at : m.start()] + [layer.starts[m.start() + first] for first, _ in spans]
-        ends += layer.ends[at : m.start()] + [layer.ends[m.start() + last - 1] for _, last in spans]
-        at = m.end()
+class Decoded(NamedTuple):
+    """A decoded part of a layer: where it stood, its text, and the place of each character."""
+
+    start: int
+    end: int
+    text: str
+    spans: list[tuple[int, int]]
+
+
+def _replace(layer: Layer, found: Iterable[Decoded], name: str) -> Iterator[Layer]:
+    """The layer with all decoded parts in place, if there are any."""
+    parts, starts, ends, at = [], array("q"), array("q"), 0
+    for part in found:
+        parts += [layer.text[at : part.start], part.text]
+        starts.extend(layer.starts[at : part.start])
+        starts.extend(array("q", [layer.starts[first] for first, _ in part.spans]))
+        ends.extend(layer.ends[at : part.start])
+        ends.extend(array("q", [layer.ends[last - 1] for _, last in part.spans]))
+        at = part.end
     if parts:
-        yield Layer(
-            "".join([*parts, layer.text[at:]]), starts + layer.starts[at:], ends + layer.ends[at:], f"{layer.path}>{name}".lstrip(">")
-        )
+        starts.extend(layer.starts[at:])
+        ends.extend(layer.ends[at:])
+        yield Layer("".join([*parts, layer.text[at:]]), starts, ends, f"{layer.path}>{name}".lstrip(">"))
+
+
+def _escapes(text: str, pattern: re.Pattern, decode) -> Iterator[Decoded]:
+    for m in pattern.finditer(text):
+        if decoded := decode(m[0]):
+            yield Decoded(*m.span(), decoded[0], [(m.start() + first, m.start() + last) for first, last in decoded[1]])
 
 
 def _from_url(run: str) -> tuple[str, list[tuple[int, int]]] | None:
@@ -109,26 +130,59 @@ def _from_unicode(run: str) -> tuple[str, list[tuple[int, int]]] | None:
     return None if any(0xD800 <= ord(ch) < 0xE000 for ch in text) else (text, spans)
 
 
-def _base64_bytes(run: str) -> bytes | None:
-    digits = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(digits) % 4 == 1:
-        return None
-    try:
-        return base64.b64decode(digits + "=" * (-len(digits) % 4), validate=True)
-    except binascii.Error:
-        return None
+def _base64_runs(text: str) -> Iterator[tuple[str, Sequence[int], int]]:
+    """Base64 digits without the line breaks between them, the place of each, and the end of the padding."""
+    for m in _BASE64.finditer(text):
+        if m.end() - m.start() < _SHORTEST:
+            continue
+        run = m[0].rstrip("=")
+        places: Sequence[int] = range(m.start(), m.start() + len(run))
+        if "\n" in run:
+            places = array("q")
+            for line in _DIGITS.finditer(text, *m.span()):
+                places.extend(range(*line.span()))
+            run = "".join(_DIGITS.findall(run))
+        if len(run) >= _SHORTEST:
+            yield run.translate(_STANDARD), places, m.end()
 
 
-def _from_base64(run: str) -> tuple[str, list[tuple[int, int]]] | None:
-    text = _readable(_base64_bytes(run) or b"\xff")
-    if text is None:
-        return None
-    spans, at = [], 0
-    for ch in text:
-        width = len(ch.encode())
-        spans.append((at * 4 // 3, min(len(run), -(-(at + width) * 4 // 3))))
-        at += width
-    return text, spans
+def _base64_bytes(digits: str, skipped: int = 0) -> bytes:
+    """The bytes of base64 digits without the first few; a last digit that gives none is left out."""
+    end = len(digits) - ((len(digits) - skipped) % 4 == 1)
+    return binascii.a2b_base64(digits[skipped:end] + "=" * (-(end - skipped) % 4))
+
+
+def _from_base64(text: str) -> Iterator[Decoded]:
+    """What base64 decodes to readable text, in order.
+
+    Names, paths and other text around base64 consist of the same digits.  So
+    if a run isn't readable as a whole, the readable parts count that it has
+    when decoded from its first, second, third or fourth digit on.
+    """
+    for digits, places, run_end in _base64_runs(text):
+        whole = _readable(_base64_bytes(digits)) if len(digits) % 4 != 1 else None
+        found = [(0, 0, whole)] if whole else []
+        for skipped in range(0 if whole else 4):
+            decoded = _base64_bytes(digits, skipped).decode("utf-8", "surrogateescape")
+            at = before = 0
+            for m in _TEXT.finditer(decoded):
+                before += len(decoded[at : m.start()].encode("utf-8", "surrogateescape"))
+                at = m.start()
+                found.append((skipped, before, m[0]))
+        parts: list[Decoded] = []
+        for skipped, at, part in sorted(found, key=lambda x: -len(x[2])):
+            spans = []
+            for ch in part:
+                width = len(ch.encode())
+                first, last = skipped + at * 4 // 3, skipped - (-(at + width) * 4 // 3)
+                spans.append((places[first], places[min(last, len(digits)) - 1] + 1))
+                at += width
+            start, end = spans[0][0], spans[-1][1]
+            end = run_end if end > places[-1] else end
+            where = bisect_left(parts, start, key=lambda other: other.start)
+            if (where == 0 or parts[where - 1].end <= start) and (where == len(parts) or end <= parts[where].start):
+                parts.insert(where, Decoded(start, end, part, spans))
+        yield from parts
 
 
 def _unpacked(data: bytes) -> Iterator[bytes]:
@@ -145,26 +199,36 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
             data = b""
 
 
+def _lines(blocks: Iterable[bytes]) -> Iterator[str]:
+    """The readable lines of unpacked data, an empty one for each other; a broken end is left out."""
+    rest = b""
+    try:
+        for block in blocks:
+            *lines, rest = (rest + block).split(b"\n")
+            for line in lines:
+                yield _readable(line) or ""
+    except (zlib.error, lzma.LZMAError, OSError, EOFError):
+        return
+    yield _readable(rest) or ""
+
+
 def _from_compressed(layer: Layer) -> Iterator[Layer]:
     """A layer for each line of compressed data, all of it from the packed run."""
-    for m in _BASE64.finditer(layer.text):
-        span, rest = (layer.starts[m.start()], layer.ends[m.end() - 1]), b""
-        try:
-            for block in [*_unpacked(_base64_bytes(m[0]) or b""), b"\n"]:
-                *lines, rest = (rest + block).split(b"\n")
-                for line in lines:
-                    if text := _readable(line):
-                        for piece in pieces(text):
-                            yield Layer(piece, [span[0]] * len(piece), [span[1]] * len(piece), f"{layer.path}>compressed".lstrip(">"))
-        except (zlib.error, lzma.LZMAError, OSError, EOFError):
-            continue
+    for digits, places, run_end in _base64_runs(layer.text):
+        for skipped in range(4):
+            data = _base64_bytes(digits, skipped)
+            for m in _PACKED.finditer(data):
+                span = layer.starts[places[skipped + m.start() * 4 // 3]], layer.ends[run_end - 1]
+                for block in _lines(_unpacked(memoryview(data)[m.start() :])):
+                    for piece in pieces(block) if len(block) >= _SHORTEST else ():
+                        yield Layer(piece, [span[0]] * len(piece), [span[1]] * len(piece), f"{layer.path}>compressed".lstrip(">"))
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layer with one kind of encoding undone, for each kind it has."""
-    yield from _replace(layer, _URL, "url", _from_url)
-    yield from _replace(layer, _UNICODE, "unicode", _from_unicode)
-    yield from _replace(layer, _BASE64, "base64", _from_base64)
+    yield from _replace(layer, _escapes(layer.text, _URL, _from_url), "url")
+    yield from _replace(layer, _escapes(layer.text, _UNICODE, _from_unicode), "unicode")
+    yield from _replace(layer, _from_base64(layer.text), "base64")
     yield from _from_compressed(layer)
 
 
@@ -177,10 +241,10 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, str]]:
     text = text or ""
     found = dict.fromkeys(find_kinds(text), "")
     offset = 0
-    for line in text.split("\n"):
-        if _ENCODED.search(line):
-            places = list(range(offset, offset + len(line) + 1))
-            todo, seen = [Layer(line, places[:-1], places[1:], "")], {line}
+    for block in text.split("\n"):
+        if "\n" in block or _ENCODED.search(block):
+            places = range(offset, offset + len(block) + 1)
+            todo, seen = [Layer(block, places[:-1], places[1:], "")], {block}
             while todo:
                 for inner in unwrap(todo.pop()):
                     if inner.text not in seen:
@@ -188,7 +252,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, str]]:
                         todo.append(inner)
                         for kind, start, end in find_kinds(inner.text):
                             found.setdefault((kind, inner.starts[start], inner.ends[end - 1]), inner.path)
-        offset += len(line) + 1
+        offset += len(block) + 1
     order = sorted(found.items(), key=lambda x: (x[0][1], KIND_ORDER[x[0][0]], x[0][2]))
     return [(*span, path) for span, path in order]
 
