@@ -1,7 +1,7 @@
 """Find secrets in texts, also where they are encoded, even several times over.
 
 Lines that hold URL or Unicode escapes, base64 or compressed data go to a
-worklist.  Each layer is scanned, unwrapped in every way that applies, and the
+worklist, those over which base64 is wrapped together.  Each layer is scanned, unwrapped in every way that applies, and the
 results join the worklist until nothing new appears.  Every character of a
 layer remembers which characters of the text it came from.
 """
@@ -38,6 +38,7 @@ _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 # Base64 digits, also over several lines.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]++(?:[ \t\r]*+\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
 _DIGITS = re.compile(r"[A-Za-z0-9+/_-]+")
+_ONLY_BASE64 = re.compile(r"[ \t]*+[A-Za-z0-9+/_-]++={0,2}[ \t\r]*+")
 _STANDARD = str.maketrans("-_", "+/")
 # No secret, and no base64 worth decoding, is shorter.
 _SHORTEST = 16
@@ -199,6 +200,26 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
             data = b""
 
 
+def _blocks(lines: Iterable[str]) -> Iterator[str]:
+    """The lines, with those joined over which base64 may be wrapped."""
+    block: list[str] = []
+    only = False
+    for line in lines:
+        was, only = only, _ONLY_BASE64.fullmatch(line) is not None
+        if block and not (was or only or _wraps(block[-1], line)):
+            yield "\n".join(block)
+            block = []
+        block.append(line)
+    if block:
+        yield "\n".join(block)
+
+
+def _wraps(line: str, following: str) -> bool:
+    """Whether a line ends, or the next one starts, with many base64 digits."""
+    ends = (line.rstrip()[-_SHORTEST:], following.lstrip()[:_SHORTEST])
+    return any(len(end) == _SHORTEST and _DIGITS.fullmatch(end) for end in ends)
+
+
 def _lines(blocks: Iterable[bytes]) -> Iterator[str]:
     """The readable lines of unpacked data, an empty one for each other; a broken end is left out."""
     rest = b""
@@ -219,7 +240,7 @@ def _from_compressed(layer: Layer) -> Iterator[Layer]:
             data = _base64_bytes(digits, skipped)
             for m in _PACKED.finditer(data):
                 span = layer.starts[places[skipped + m.start() * 4 // 3]], layer.ends[run_end - 1]
-                for block in _lines(_unpacked(memoryview(data)[m.start() :])):
+                for block in _blocks(_lines(_unpacked(memoryview(data)[m.start() :]))):
                     for piece in pieces(block) if len(block) >= _SHORTEST else ():
                         yield Layer(piece, [span[0]] * len(piece), [span[1]] * len(piece), f"{layer.path}>compressed".lstrip(">"))
 
@@ -241,7 +262,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, str]]:
     text = text or ""
     found = dict.fromkeys(find_kinds(text), "")
     offset = 0
-    for block in text.split("\n"):
+    for block in _blocks(text.split("\n")):
         if "\n" in block or _ENCODED.search(block):
             places = range(offset, offset + len(block) + 1)
             todo, seen = [Layer(block, places[:-1], places[1:], "")], {block}
