@@ -2,7 +2,8 @@
 
 Each paragraph passes points for its length and commas to the elements around
 it, fewer the further out, and discounted by the share of its text that is
-links.  The element with most points is the article's container.
+links.  The element with most points leads to the article: the article or main
+element around it, or else the element itself and the text beside it.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
     "h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split()
 )
+# Parts of a text, which goes on beside the element around them.
+_PARTS = frozenset("blockquote dd dl dt figure li ol pre section ul".split())
 # An open element that a new one of the kind closes, up to the element that bounds the search.
 _REPLACES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -170,6 +173,9 @@ def _score(blocks: list[tuple[Element, str, int]]) -> list[Element]:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         # A paragraph's container is the element around it; bare text has its own.
         element = holder.parent if holder.parent and holder.tag in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote") else holder
+        if element is not holder:
+            holder.length += len(text)
+            holder.linked += linked
         share = 1.0
         while element is not None:
             touched[id(element)] = element
@@ -183,21 +189,42 @@ def _score(blocks: list[tuple[Element, str, int]]) -> list[Element]:
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, with an empty line between them.
 
-    Keeps the best container and those of its siblings that have at least a
-    fifth of its points and few links.  Empty if the page has no such text.
+    Keeps the outermost article element around the best container, or else the
+    main element, or else the container.  What stands beside it is kept if it
+    has few links, but other articles only with a fifth of its points.  Empty
+    if the page has no such text.
     """
     root = parse(html or "")
     blocks = _blocks(root)
     scored = _score(blocks)
     if not scored:
         return ""
-    best = max(scored, key=lambda element: element.score * (1 - element.linked / element.length))
-    chosen = {id(best)}
-    if best.parent is not None:
-        for sibling in best.parent.children:
-            if isinstance(sibling, Element) and sibling.length and sibling.score >= best.score / 5 and sibling.linked < sibling.length / 2:
-                chosen.add(id(sibling))
-    return "\n\n".join(text for holder, text, _ in blocks if _within(holder, chosen))
+    best = _enclosing(max(scored, key=lambda element: element.score * (1 - element.linked / element.length)))
+    chosen, around = {id(best)}, set()
+    while best.parent is not None and best.tag != "main":
+        parent = best.parent
+        around.add(id(parent))
+        for sibling in parent.children:
+            if isinstance(sibling, Element) and sibling is not best and sibling.linked < sibling.length / 2:
+                if sibling.tag != "article" or sibling.score >= best.score / 5:
+                    chosen.add(id(sibling))
+        if best.tag not in _PARTS and best.length < parent.length:
+            break
+        best = parent
+    return "\n\n".join(
+        text for holder, text, linked in blocks if _within(holder, chosen) or (id(holder) in around and linked < len(text) / 2)
+    )
+
+
+def _enclosing(element: Element) -> Element:
+    """The outermost article around an element, or else the main element, or else itself."""
+    found = {"": element}
+    around: Element | None = element
+    while around is not None:
+        if around.tag in ("article", "main"):
+            found[around.tag] = around
+        around = around.parent
+    return found.get("article") or found.get("main") or element
 
 
 def _within(element: Element | None, chosen: set[int]) -> bool:
