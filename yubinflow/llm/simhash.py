@@ -88,22 +88,13 @@ def _bit_flips(most: int) -> list[int]:
     ]
 
 
-def _shared_bytes(difference: Column) -> Column:
-    """How many positional bytes two fingerprints share, from their XOR."""
-    same = [
-        F.when(F.shiftrightunsigned(difference, 8 * place).bitwiseAND(F.lit(0xFF)) == 0, 1).otherwise(0)
-        for place in range(BYTES)
-    ]
-    return sum(same[1:], same[0])
-
-
 def similar_prints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Edges ``a, b`` that connect all distinct ``prints(node, print)`` within reach.
 
     Nodes are connected by the edges exactly if they are connected by pairs
     that differ in at most ``max_distance`` bits.  Each print is posted under
     every choice of as many positional bytes as two similar prints must share,
-    so a pair meets only if its tally of shared bytes reaches the minimum.
+    so a pair meets exactly if it shares the minimum, and nothing is tallied.
 
     Lists of up to 64 prints give their pairs.  Longer ones come from large
     groups of near copies, where pairs would grow with the square of the
@@ -124,7 +115,6 @@ def similar_prints(prints: DataFrame, max_distance: int) -> DataFrame:
         short.alias("x")
         .join(short.alias("y"), ["places", "bytes"])
         .where("x.node < y.node")
-        .where(_shared_bytes(difference) >= least_shared)
         .where(F.bit_count(difference) <= max_distance)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
