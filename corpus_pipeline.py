@@ -28,16 +28,29 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Number the rows as ``row_key``, since ids may be null or repeat; saved, so that the numbers stay."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep exactly one row of each near-duplicate group, the one with the smallest id.
+
+    Of rows that share this id one stays.  Rows without an id are grouped by
+    their text like others, and one stays if no row of its group has an id.
+    """
+    keyed = _with_row_key(docs)
+    groups = simhash.near_duplicates(keyed, id_col="row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = groups.groupBy("component").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a phrase of a benchmark item."""
-    overlap = decontaminate.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(overlap.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a phrase of a benchmark item, also those without an id."""
+    keyed = _with_row_key(docs)
+    overlap = decontaminate.benchmark_overlap(keyed, read_table(spark, sf_dir, "benchmark"), id_col="row_key")
+    return keyed.join(overlap.where("n_hit > 0").select("row_key"), "row_key", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

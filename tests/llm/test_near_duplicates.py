@@ -7,6 +7,7 @@ import re
 
 import xxhash
 
+import corpus_pipeline
 from yubinflow.llm import simhash
 from yubinflow.llm.components import component_labels
 
@@ -72,3 +73,20 @@ def test_components_of_chains_and_stars(spark):
     got = {r["node"]: r["component"] for r in component_labels(spark.createDataFrame(edges, "a long, b long")).collect()}
     want = _components({x for edge in edges for x in edge}, edges)
     assert got == {node: low for node, low in want.items() if node != low}
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choices("abcdefghij", k=60)) for _ in range(4))
+    rows = [(7, a), (7, a), (3, a), (None, a), (None, b), (None, b), (5, c), (5, c), (5, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, a), (None, b), (5, c), (5, d)], key=str)
+
+
+def test_pipeline_drops_benchmark_text_without_an_id(spark, tmp_path):
+    item, other = " ".join(f"item{n}" for n in range(20)), " ".join(f"other{n}" for n in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, other), (4, item), (4, other)], "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(4, other), (None, other)]
