@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yubinflow.llm import (
+    chat_format,
     decontaminate,
     language_id,
     license_scan,
     line_dedup,
     main_text,
     packing,
+    periodic_runs,
     quality_rules,
     secret_scan,
     simhash,
+    token_alignment,
     token_records,
 )
 from yubinflow.session import scratch_location
@@ -28,6 +31,7 @@ from yubinflow.sources.tables import read_table
 
 RECORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -148,3 +152,47 @@ def packing_job(spark: SparkSession, folder: str, tokenizer_folder: str | None =
     return packing.pack_documents(
         read_table(spark, folder, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_folder), end_id=0, capacity=2048
     )
+
+
+def token_alignment_job(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the byte-level tokens of all documents line up with those of the piece model."""
+    files = (tokenizer_file(name, tokenizer_folder) for name in (PACKING_TOKENIZER, PIECE_MODEL))
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words, the longest one, and digests of all runs and of the rest."""
+    listed = F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    by_length = F.transform("runs", lambda x: F.struct(x["length"], -x["start"], -x["period"], x.alias("run")))
+    found = periodic_runs.collapse_runs(docs).withColumn("longest", F.array_max(by_length)["run"])
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(F.col("longest.length") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Per conversation, read back from its formatted text: turns, learnt text and length."""
+    formatted = chat_format.format_conversations(conversations).select(
+        "conv_id",
+        chat_format.formatted_text(F.col("segments")).alias("formatted"),
+        chat_format.learnt_text(F.col("segments")).alias("learnt"),
+    )
+    turns = chat_format.read_turns(F.col("formatted"))
+    said = F.transform(turns, lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n")))
+    return formatted.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
