@@ -46,6 +46,7 @@ class PieceEncoder:
         ]
         # No token then holds the end of a word and the space after it, so words can be encoded alone.
         self._by_word = not any(_SPACE in piece.lstrip(_SPACE) for piece in pieces)
+        self._begins = np.array([piece.startswith(_SPACE) for piece in pieces])
         self._remembered = remembered
         self._memo: dict[str, bytes] = {}
 
@@ -59,13 +60,25 @@ class PieceEncoder:
             if len(self._memo) + len(new) > self._remembered:
                 self._memo.clear()
                 new = set(words)
-            self._memo.update(zip(new, self._direct(list(new)), strict=True))
+            plain = [word for word in new if word.rfind(" ") == 0 and len(word) > 1]
+            self._memo.update(zip(plain, self._words(plain), strict=True))
+            others = list(new.difference(plain))
+            self._memo.update(zip(others, self._direct(others), strict=True))
         return b"".join(map(self._memo.__getitem__, words))
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of words with one space before them, from one call for all of them."""
+        if not words:
+            return []
+        ids = np.array(self._model.encode("".join(words)[1:]), "<u4")
+        starts = np.flatnonzero(self._begins[ids]).tolist()
+        data = ids.tobytes()
+        return [data[4 * start : 4 * end] for start, end in zip(starts, [*starts[1:], len(ids)], strict=True)]
+
     def _direct(self, spaced: list[str]) -> list[bytes]:
-        found = self._model.encode([text[1:] for text in spaced], num_threads=1)
         alone = [self._model.piece_to_id(_SPACE)]  # the model adds no space to an empty text
-        return [np.array(ids if text != " " else alone, "<u4").tobytes() for text, ids in zip(spaced, found, strict=True)]
+        # One text a call: for a list, the model starts threads each time.
+        return [np.array(self._model.encode(text[1:]) if text != " " else alone, "<u4").tobytes() for text in spaced]
 
 
 def byte_level_tokens(tokenizer_file: str) -> list[bytes]:
@@ -86,7 +99,7 @@ class TokenizerPair:
 
     def __init__(self, a_file: str, b_file: str):
         self._a, self._b = encoder(a_file), PieceEncoder(b_file)
-        self._a_bytes, self._b_bytes = byte_level_tokens(a_file), self._b.token_bytes
+        self._a_bytes, self._b_bytes = (np.array(x, object) for x in (byte_level_tokens(a_file), self._b.token_bytes))
         self._a_sizes = np.array([len(x) for x in self._a_bytes])
         self._b_sizes = np.array([len(x) for x in self._b_bytes])
         self.n_a, self.n_b = len(self._a_bytes), len(self._b_bytes)
@@ -101,7 +114,7 @@ class TokenizerPair:
         wanted = spaced.encode()
         a, b = self._a.encode(spaced), self._b.encode(spaced)
         for ids, tokens in ((a, self._a_bytes), (b, self._b_bytes)):
-            if b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) != wanted:
+            if b"".join(tokens[np.frombuffer(ids, "<u4")].tolist()) != wanted:
                 return b"", b""
         return a, b
 
