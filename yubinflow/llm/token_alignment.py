@@ -13,6 +13,7 @@ in one vector per task.  Only the other groups are counted as pairs.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -25,10 +26,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from yubinflow.llm.shared import saved
-from yubinflow.llm.tokens import encoder
+from yubinflow.llm.tokens import Encoder
 
 # Characters of text that are encoded before their rows are passed on.
 _CHARS_AT_ONCE = 1 << 22
+# Ids that are compared at once, unless one text alone has more.
+_IDS_AT_ONCE = 1 << 19
+# Words that each encoder remembers.
+_REMEMBERED = 400_000
 _SPACED_WORDS = re.compile(r" *[^ ]+| +")
 _SPACE = "▁"
 
@@ -36,7 +41,7 @@ _SPACE = "▁"
 class PieceEncoder:
     """A piece model's encoder, with a memory of bounded size for words."""
 
-    def __init__(self, model_file: str, remembered: int = 1_000_000):
+    def __init__(self, model_file: str, remembered: int = _REMEMBERED):
         self._model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(self._model.get_piece_size())
         pieces = [self._model.id_to_piece(i) for i in ids]
@@ -98,7 +103,7 @@ class TokenizerPair:
     """Both tokenizers, their tokens' bytes, and the map between equal tokens."""
 
     def __init__(self, a_file: str, b_file: str):
-        self._a, self._b = encoder(a_file), PieceEncoder(b_file)
+        self._a, self._b = Encoder(a_file, _REMEMBERED), PieceEncoder(b_file)
         self._a_bytes, self._b_bytes = (np.array(x, object) for x in (byte_level_tokens(a_file), self._b.token_bytes))
         self._a_sizes = np.array([len(x) for x in self._a_bytes])
         self._b_sizes = np.array([len(x) for x in self._b_bytes])
@@ -131,6 +136,8 @@ class TokenizerPair:
 @cache
 def tokenizer_pair(a_file: str, b_file: str) -> TokenizerPair:
     """This process's pair for two files, shared by all tasks that run in it."""
+    # Spark runs a task per core, so threads inside a task only get in the way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenizerPair(a_file, b_file)
 
 
@@ -164,6 +171,14 @@ def _lists(rows: tuple[bytes, ...]) -> pa.ListArray:
     return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), "<i4"))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a bounded number of A ids, or of one row."""
+    for batch in batches:
+        ids = np.cumsum(batch.column("a_ids").value_lengths().to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(ids // _IDS_AT_ONCE)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(cuts[:-1], cuts[1:], strict=True))
+
+
 def _numbers(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The joined lists of a column, and where each row's part starts and ends."""
     ends = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))])
@@ -182,7 +197,7 @@ def count_pairs(encoded: DataFrame, a_file: str, b_file: str) -> DataFrame:
         pair = tokenizer_pair(a_file, b_file)
         equal = np.zeros(pair.n_a, "int64")
         names = ["a_id", "b_id", "links"]
-        for batch in batches:
+        for batch in _parts(batches):
             a, b = (_numbers(column)[0] for column in batch.columns)
             a_cut, b_cut = pair.group_ends(a, b)
             a, b = a[a_cut].astype("int64"), b[b_cut]
@@ -223,7 +238,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
         a_known, b_known, links, best = pairs.value
         keys = a_known * pair.n_b + b_known
         marked = [np.array([f"{i}{end}" for i in range(n) for end in ends], object) for n, ends in ((pair.n_a, ",|"), (pair.n_b, ",;"))]
-        for batch in batches:
+        for batch in _parts(batches):
             (a, a_rows), (b, b_rows) = _numbers(batch.column(1)), _numbers(batch.column(2))
             a_cut, b_cut = pair.group_ends(a, b)
             at = np.searchsorted(keys, a[a_cut].astype("int64") * pair.n_b + b[b_cut])
