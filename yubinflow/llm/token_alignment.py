@@ -29,11 +29,11 @@ from yubinflow.llm.shared import saved
 from yubinflow.llm.tokens import Encoder
 
 # Characters of text that are encoded before their rows are passed on.
-_CHARS_AT_ONCE = 1 << 22
+_CHARS_AT_ONCE = 1 << 20
 # Ids that are compared at once, unless one text alone has more.
 _IDS_AT_ONCE = 1 << 19
 # Words that each encoder remembers.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 _SPACED_WORDS = re.compile(r" *[^ ]+| +")
 _SPACE = "▁"
 
