@@ -45,6 +45,11 @@ def yymm_start(yymm: Column) -> Column:
     )
 
 
+def previous_month(yymm: Column) -> Column:
+    """The month before a valid ``YYMM`` month."""
+    return yymm_of_date(F.add_months(yymm_start(yymm), -1))
+
+
 def yymm_of_date(day: Column) -> Column:
     return F.date_format(day, "yyMM")
 
@@ -75,6 +80,12 @@ def next_yymm(yymm: str) -> str:
     return f"{year:02d}{month:02d}"
 
 
+def previous_yymm_text(yymm: str) -> str:
+    """The calendar month before ``yymm`` (driver-side helper)."""
+    year, month = int(yymm[:2]), int(yymm[2:])
+    return f"{year - 1:02d}12" if month == 1 else f"{year:02d}{month - 1:02d}"
+
+
 def month_range(first: str, last: str) -> list[str]:
     """Calendar months from ``first`` to ``last`` inclusive."""
     out, current = [], first

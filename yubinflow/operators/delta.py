@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yubinflow.operators.ids import number_rows
+from yubinflow.operators.merge import last_per_key, matched_rows, merge_source, unmatched_rows
 from yubinflow.schemas import KANA, KEY, MASTER_COLUMNS, MASTER_DATA
 
 
@@ -40,14 +41,8 @@ def landed_to_keys(landed: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> D
 
 
 def last_add_per_key(adds: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """One add per key: the kana of its last line (highest ``line_no``).
-
-    A hash aggregate with map-side combine, so a key repeated on many lines
-    is reduced in every task before the shuffle.
-    """
-    keys = [*(group or []), *KEY]
-    last = F.max_by(F.struct(*KANA), F.col("line_no")).alias("_last")
-    return adds.groupBy(*keys).agg(last).select(*keys, "_last.*")
+    """One add per key: the kana of its last line (highest ``line_no``)."""
+    return last_per_key(adds, [*(group or []), *KEY], KANA)
 
 
 def max_id(master: DataFrame) -> int:
@@ -56,14 +51,6 @@ def max_id(master: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def _kana_changed() -> F.Column:
-    return F.col("_a_matched") & ~(
-        F.col("prefecture_katakana").eqNullSafe(F.col("_a_prefecture_katakana"))
-        & F.col("city_katakana").eqNullSafe(F.col("_a_city_katakana"))
-        & F.col("town_katakana").eqNullSafe(F.col("_a_town_katakana"))
-    )
-
-
 @dataclass
 class UpsertResult:
     master: DataFrame
@@ -74,58 +61,37 @@ class UpsertResult:
 def upsert(
     master: DataFrame,
     adds: DataFrame,
+    key: list[str] = KEY,
+    update: list[str] = KANA,
+    on_duplicate: str = "last",
     run_id: int | None = None,
     high_water: int | None = None,
 ) -> UpsertResult:
-    """Merge one key-unique add set (``KEY`` + ``KANA``) into the master.
-
-    Matched rows take the add's kana and keep ``id``; their ``run_id`` becomes
-    ``run_id`` only when the kana really change, so a re-run is a no-op (with
-    no ``run_id`` they keep theirs and inserted rows get NULL).
-    Unmatched adds get ids above ``high_water`` (default: the master's
-    highest id) in ascending key order and ``run_id``.
+    """Merge adds (``key`` and ``update`` columns) into a table with ids and run ids.
+
+    Matched rows take the add's ``update`` columns and keep ``id``; their
+    ``run_id`` becomes ``run_id`` only when a value really changes, so a re-run
+    is a no-op (with no ``run_id`` they keep theirs and inserted rows get NULL).
+    Unmatched adds get ids above ``high_water`` (default: the master's highest
+    id) in ascending key order and ``run_id``.  Of adds that share a key the last
+    by ``line_no`` counts, or with ``on_duplicate="error"`` the merge is refused,
+    see :func:`~yubinflow.operators.merge.merge_source`.
     """
-    renamed = adds.select(
-        *KEY,
-        *[F.col(c).alias(f"_a_{c}") for c in KANA],
-        F.lit(True).alias("_a_matched"),
-    )
-    joined = master.join(renamed, KEY, "left").withColumn(
-        "_a_matched", F.coalesce(F.col("_a_matched"), F.lit(False))
-    )
-    changed = _kana_changed()
+    rows = merge_source(master, adds, key, update, on_duplicate)
     stamp = F.lit(run_id).cast("long")
-    updated = joined.select(
-        "id",
-        "postal_code",
-        *[
-            F.when(F.col("_a_matched"), F.col(f"_a_{c}")).otherwise(F.col(c)).alias(c)
-            for c in KANA
-        ],
-        "prefecture",
-        "city",
-        "town",
-        (
-            F.when(changed, stamp).otherwise(F.col("run_id"))
-            if run_id is not None
-            else F.col("run_id")
-        ).alias("run_id"),
-    )
-    matched_keys = master.select(*KEY).join(adds.select(*KEY), KEY, "left_semi").distinct()
-    new_rows = adds.join(matched_keys, KEY, "left_anti").select(*KEY, *KANA)
+    updated = matched_rows(master, rows, key, update, {"run_id": stamp} if run_id is not None else None)
     start = max_id(master) if high_water is None else high_water
-    numbered, n = number_rows(new_rows, KEY, start)
-    inserted = numbered.select(*MASTER_DATA, "id").withColumn("run_id", stamp)
-    result = updated.unionByName(inserted).select(*MASTER_COLUMNS)
+    numbered, n = number_rows(unmatched_rows(master, rows, key), key, start)
+    result = updated.unionByName(numbered.withColumn("run_id", stamp)).select(*master.columns)
     return UpsertResult(result, n, start + n)
 
 
-def delete_keys(master: DataFrame, dels: DataFrame) -> DataFrame:
+def delete_keys(master: DataFrame, dels: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Remove every master row whose key equals a del key.
 
-    Kana in the del file, unknown keys and repeated keys have no effect.
+    Other columns of the del rows, unknown keys and repeated keys have no effect.
     """
-    kept = master.join(dels.select(*KEY).distinct(), KEY, "left_anti")
+    kept = master.join(dels.select(*key).distinct(), key, "left_anti")
     return kept.select(*master.columns)
 
 

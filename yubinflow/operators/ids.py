@@ -45,3 +45,19 @@ def number_rows(
         column, F.lit(start).cast("long") + F.col("_before") + F.col("_pos") + F.lit(1)
     )
     return numbered.drop("_part", "_pos", "_before"), ranged.count()
+
+
+def assign_ids(rows: DataFrame, order: list[str], after: int, column: str = "id") -> tuple[DataFrame, int]:
+    """Give every row an id, keeping those that are already there.
+
+    Rows without an id are numbered in ascending ``order``, above ``after`` and
+    above every id that is given, so none occurs twice.  Returns the rows and the
+    highest id in use, which is the mark for the next call.
+    """
+    if column not in rows.columns:
+        numbered, n = number_rows(rows, order, after, column)
+        return numbered, after + n
+    highest = rows.agg(F.max(column)).first()[0]
+    start = max(after, int(highest)) if highest is not None else after
+    numbered, n = number_rows(rows.where(F.col(column).isNull()).drop(column), order, start, column)
+    return rows.where(F.col(column).isNotNull()).unionByName(numbered), start + n

@@ -19,7 +19,7 @@ from yubinflow.operators.delta import (
     max_id,
     upsert,
 )
-from yubinflow.operators.ids import number_rows
+from yubinflow.operators.ids import assign_ids
 from yubinflow.plans.months import month_adds, month_dels
 from yubinflow.schemas import FULL_FILE, KEY, MASTER_DATA
 from yubinflow.sources.feed import FEED_LINES_CTE, current_loadable
@@ -75,7 +75,7 @@ def assign_ids_job(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH)
     lines, master = _inputs(spark, folder)
     adds = last_add_per_key(month_adds(lines, month))
     new_rows = adds.join(master.select(*KEY).distinct(), KEY, "left_anti")
-    numbered, _ = number_rows(new_rows, KEY, max_id(master))
+    numbered, _ = assign_ids(new_rows, KEY, max_id(master))
     return numbered.select("id", *MASTER_DATA)
 
 

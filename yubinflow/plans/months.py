@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yubinflow.functions.periods import month_file_names
-from yubinflow.operators.delta import apply_delta, landed_to_keys, landed_to_master, max_id
-from yubinflow.schemas import KEY, MASTER_COLUMNS
+from yubinflow.functions.periods import month_file_names, previous_yymm_text
+from yubinflow.operators.delta import apply_delta, landed_to_keys, landed_to_master
+from yubinflow.operators.history import master_versions, month_changes
 from yubinflow.sources.feed import (
     current_lines,
     current_loadable,
@@ -90,52 +90,12 @@ def apply_month(
     )
 
 
-def month_inputs(lines: DataFrame, months: list[str]) -> DataFrame:
-    """Loadable lines of the latest add and del deliveries of ``months``, once.
+def replay_months(master: DataFrame, lines: DataFrame, months: list[str]) -> DataFrame:
+    """Every version of every master row while ``months`` are applied in order.
 
-    The file-name filter reaches the Parquet scan; the parsed result is
-    checkpointed so a replay of many months parses the feed one time.
+    ``master`` is the state at the end of the month before.  The months' lines
+    are parsed once and the master is joined once, see
+    :func:`~yubinflow.operators.history.master_versions`.
     """
-    names = [n for m in months for n in month_file_names(m)]
-    return current_loadable(lines, *names).checkpoint(eager=True)
-
-
-def apply_months(
-    master: DataFrame,
-    lines: DataFrame,
-    months: list[str],
-    run_ids: dict[str, int] | None = None,
-    on_month=None,
-) -> DataFrame:
-    """Replay months in order, each applied to the previous result.
-
-    The months' lines are parsed once (:func:`month_inputs`).  Only master
-    rows whose key stands in one of them can change, so these alone go from
-    month to month; the rest of the master is joined once, however many
-    months there are.  Each month's rows are checkpointed to the shared
-    checkpoint folder, so month *n* does not recompute months 1..n-1 and the
-    replay survives a lost executor.
-
-    ``on_month(yymm, before, after)`` is called after each month with the
-    rows of all keys that any of the months touches.
-    """
-    prepared = month_inputs(lines, months)
-    high_water = max_id(master)
-    keys = landed_to_keys(prepared).select(*KEY).distinct()
-    untouched = master.join(keys, KEY, "left_anti").select(*MASTER_COLUMNS)
-    current = master.join(keys, KEY, "left_semi").select(*MASTER_COLUMNS).checkpoint(eager=True)
-    for yymm in months:
-        add_name, del_name = month_file_names(yymm)
-        result = apply_delta(
-            current,
-            landed_to_master(prepared.filter(F.col("file_name") == add_name)),
-            landed_to_keys(prepared.filter(F.col("file_name") == del_name)),
-            run_id=(run_ids or {}).get(yymm),
-            high_water=high_water,
-        )
-        after = result.master.checkpoint(eager=True)
-        high_water = result.high_water
-        if on_month is not None:
-            on_month(yymm, current, after)
-        current = after
-    return untouched.unionByName(current)
+    names = [name for month in months for name in month_file_names(month)]
+    return master_versions(master, month_changes(current_loadable(lines, *names)), start=previous_yymm_text(months[0]))

@@ -1,23 +1,21 @@
 """Replays of pending months: as-of masters, diffs, drift and key history.
 
-Months are applied in order, each to the previous result, with the
-intermediate masters checkpointed (see :func:`apply_months`).  The
-``*_SQL`` constants state the same results in DuckDB SQL; they chain one
+All months are replayed at once, as versions of the master's rows (see
+:func:`~yubinflow.plans.months.replay_months`).  The ``*_SQL`` constants state the same results in DuckDB SQL; they chain one
 block of CTEs per month, built by :func:`month_chain_sql`.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yubinflow.functions.periods import month_file_names, month_range
+from yubinflow.functions.periods import month_file_names, month_range, previous_month, previous_yymm_text
 from yubinflow.operators.compare import multiset_diff
-from yubinflow.operators.delta import landed_to_keys, landed_to_master, max_id
+from yubinflow.operators.delta import landed_to_master, max_id
+from yubinflow.operators.history import combined_delta, first_row_readings, month_changes, standing_rows
 from yubinflow.plans.delta_jobs import DEFAULT_MONTH, DEFAULT_RUN_ID
-from yubinflow.plans.months import apply_month, apply_months, month_inputs
+from yubinflow.plans.months import apply_month, replay_months
 from yubinflow.schemas import FULL_FILE, KEY, MASTER_COLUMNS, MASTER_DATA
 from yubinflow.sources.feed import FEED_LINES_CTE, current_loadable
 from yubinflow.sources.tables import read_table
@@ -31,7 +29,7 @@ def _inputs(spark: SparkSession, folder: str):
 
 def master_as_of(master: DataFrame, lines: DataFrame, month: str, first: str = FIRST_PENDING) -> DataFrame:
     """The master after replaying months ``first`` to ``month`` in order."""
-    return apply_months(master, lines, month_range(first, month))
+    return standing_rows(replay_months(master, lines, month_range(first, month)))
 
 
 def master_as_of_month_job(spark: SparkSession, folder: str, month: str = LAST_PENDING) -> DataFrame:
@@ -55,49 +53,55 @@ def full_vs_delta_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     return multiset_diff(derived, full, MASTER_DATA, "derived", "full")
 
 
-def _kana_by_key(master: DataFrame, keys: DataFrame) -> DataFrame:
-    present = master.join(keys, KEY, "left_semi")
-    return present.groupBy(*KEY).agg(F.min_by("town_katakana", "id").alias("_kana"))
+def key_change_history(master: DataFrame, lines: DataFrame, months: list[str]) -> DataFrame:
+    """Per month and touched key: the event and the kana before and after.
 
+    The kana are those of the key's lowest-id row at both month ends.
+    """
+    names = [name for month in months for name in month_file_names(month)]
+    touched = month_changes(current_loadable(lines, *names)).select("yymm", *KEY)
+    start = previous_yymm_text(months[0])
+    readings = first_row_readings(replay_months(master, lines, months), start)
+    over_time = readings.groupBy(*KEY).agg(
+        F.collect_list(F.struct("valid_from", "valid_to", F.col("town_katakana").alias("kana"))).alias("over_time")
+    )
+
+    def at(month: F.Column) -> F.Column:
+        stood = F.filter("over_time", lambda v: (v["valid_from"] <= month) & (v["valid_to"].isNull() | (v["valid_to"] >= month)))
+        return F.get(stood, F.lit(0))
+
+    before, now = F.col("before"), F.col("now")
+    event = (
+        F.when(before.isNull() & now.isNotNull(), "insert")
+        .when(before.isNotNull() & now.isNull(), "delete")
+        .when(before.isNull() & now.isNull(), "delete_unknown")
+        .when(before["kana"] != now["kana"], "update")
+        .otherwise("unchanged")
+    )
+    return (
+        touched.join(over_time, KEY, "left")
+        .select("yymm", *KEY, at(previous_month(F.col("yymm"))).alias("before"), at(F.col("yymm")).alias("now"))
+        .select("yymm", *KEY, event.alias("event"), before["kana"].alias("kana_before"), now["kana"].alias("kana_after"))
+    )
 
-def key_change_history(
-    master: DataFrame, lines: DataFrame, months: list[str]
-) -> DataFrame:
-    """Per month and touched key: the event and the kana before and after."""
-    events: list[DataFrame] = []
 
-    prepared = month_inputs(lines, months)
+def key_change_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each pending month did to every key it touched."""
+    lines, master = _inputs(spark, folder)
+    return key_change_history(master, lines, month_range(FIRST_PENDING, LAST_PENDING))
 
-    def record(yymm: str, before: DataFrame, after: DataFrame) -> None:
-        names = month_file_names(yymm)
-        touched = landed_to_keys(prepared.filter(F.col("file_name").isin(*names))).select(*KEY).distinct()
-        b = _kana_by_key(before, touched).withColumnRenamed("_kana", "kana_before").withColumn(
-            "_in_before", F.lit(True)
-        )
-        a = _kana_by_key(after, touched).withColumnRenamed("_kana", "kana_after").withColumn(
-            "_in_after", F.lit(True)
-        )
-        joined = touched.join(b, KEY, "left").join(a, KEY, "left")
-        was, now = F.col("_in_before").isNotNull(), F.col("_in_after").isNotNull()
-        event = (
-            F.when(~was & now, F.lit("insert"))
-            .when(was & ~now, F.lit("delete"))
-            .when(~was & ~now, F.lit("delete_unknown"))
-            .when(~F.col("kana_before").eqNullSafe(F.col("kana_after")), F.lit("update"))
-            .otherwise(F.lit("unchanged"))
-        )
-        events.append(
-            joined.select(F.lit(yymm).alias("yymm"), *KEY, event.alias("event"), "kana_before", "kana_after")
-        )
 
-    apply_months(master, lines, months, on_month=record)
-    return reduce(DataFrame.unionByName, events)
+def combined_delta_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All pending months as one delta, for a copy of the master that was left behind."""
+    names = [name for month in month_range(FIRST_PENDING, LAST_PENDING) for name in month_file_names(month)]
+    return combined_delta(current_loadable(read_table(spark, folder, "feed_lines"), *names))
 
 
-def key_change_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What each pending month did to every key it touched."""
+def address_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every address with the month ends at which it stood with the same readings."""
     lines, master = _inputs(spark, folder)
-    return key_change_history(master, lines, month_range(FIRST_PENDING, LAST_PENDING))
+    versions = replay_months(master, lines, month_range(FIRST_PENDING, LAST_PENDING))
+    return versions.select(*MASTER_DATA, "valid_from", "valid_to")
 
 
 def rerun_month_noop_job(
@@ -216,3 +220,27 @@ RERUN_DIFF_SQL = (
     f"WITH {FEED_LINES_CTE},\n{month_chain_sql([DEFAULT_MONTH, DEFAULT_MONTH], DEFAULT_RUN_ID)},\n"
     + _diff_sql("m1", "m2", _RUN_COLS, "first", "second")
 )
+
+# All pending months as one change per key.
+COMBINED_DELTA_SQL = f"""WITH {FEED_LINES_CTE},
+named AS (SELECT *, zip_code7 AS postal_code, substr(file_name, 9, 4) AS yymm, file_name LIKE 'utf_del%' AS gone
+          FROM cur_ok WHERE regexp_full_match(file_name, 'utf_(add|del)_250[1-6]\\.csv')),
+latest AS (SELECT * FROM named QUALIFY row_number() OVER (
+             PARTITION BY {_KEY_COLS} ORDER BY yymm DESC, gone DESC, line_no DESC) = 1)
+SELECT CASE WHEN gone THEN 'del' ELSE 'add' END AS action, postal_code,
+       CASE WHEN NOT gone THEN prefecture_katakana END, CASE WHEN NOT gone THEN city_katakana END,
+       CASE WHEN NOT gone THEN town_katakana END, prefecture, city, town
+FROM latest"""
+
+_MONTH_ENDS = "\nUNION ALL ".join(
+    f"SELECT {i} AS n, '{month}' AS yymm, id, {_DATA_COLS} FROM m{i}"
+    for i, month in enumerate([previous_yymm_text(FIRST_PENDING), *_PENDING])
+)
+
+# Every address over the month ends: one row per unbroken stretch with equal readings.
+ADDRESS_HISTORY_SQL = f"""WITH {FEED_LINES_CTE},
+{month_chain_sql(_PENDING)},
+month_ends AS ({_MONTH_ENDS}),
+stretches AS (SELECT *, n - row_number() OVER (PARTITION BY id, {_DATA_COLS} ORDER BY n) AS stretch FROM month_ends)
+SELECT {_DATA_COLS}, min(yymm) AS valid_from, nullif(max(yymm), '{LAST_PENDING}') AS valid_to
+FROM stretches GROUP BY id, stretch, {_DATA_COLS}"""
