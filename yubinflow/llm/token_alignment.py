@@ -54,36 +54,55 @@ class PieceEncoder:
         self._begins = np.array([piece.startswith(_SPACE) for piece in pieces])
         self._remembered = remembered
         self._memo: dict[str, bytes] = {}
+        self._altered: set[str] = set()  # words whose tokens don't give their bytes back
 
-    def encode(self, spaced: str) -> bytes:
-        """The ids of a text given with the space that the model adds, as 32-bit numbers."""
+    def encode(self, spaced: str) -> bytes | None:
+        """The ids of a text given with the space that the model adds, as 32-bit numbers.
+
+        None if the tokens don't give the text's bytes back.
+        """
         if not self._by_word:
-            return self._direct([spaced])[0]
+            [ids] = self._direct([spaced])
+            return None if spaced in self._altered else ids
         words = _SPACED_WORDS.findall(spaced)
         new = set(words).difference(self._memo)
         if new:
-            if len(self._memo) + len(new) > self._remembered:
-                self._memo.clear()
-                new = set(words)
             plain = [word for word in new if word.rfind(" ") == 0 and len(word) > 1]
             self._memo.update(zip(plain, self._words(plain), strict=True))
             others = list(new.difference(plain))
             self._memo.update(zip(others, self._direct(others), strict=True))
-        return b"".join(map(self._memo.__getitem__, words))
+        ids = None if self._altered and not self._altered.isdisjoint(words) else b"".join(map(self._memo.__getitem__, words))
+        if len(self._memo) > self._remembered:  # the words that were met first are the frequent ones
+            for word in new:
+                del self._memo[word]
+            self._altered.difference_update(new)
+        return ids
+
+    def _gives(self, ids: np.ndarray, text: str) -> bool:
+        return b"".join([self.token_bytes[i] for i in ids.tolist()]) == text.encode()
 
     def _words(self, words: list[str]) -> list[bytes]:
         """The ids of words with one space before them, from one call for all of them."""
         if not words:
             return []
-        ids = np.array(self._model.encode("".join(words)[1:]), "<u4")
+        joined = "".join(words)
+        ids = np.array(self._model.encode(joined[1:]), "<u4")
+        if not self._gives(ids, joined):
+            return self._direct(words)
         starts = np.flatnonzero(self._begins[ids]).tolist()
         data = ids.tobytes()
         return [data[4 * start : 4 * end] for start, end in zip(starts, [*starts[1:], len(ids)], strict=True)]
 
     def _direct(self, spaced: list[str]) -> list[bytes]:
         alone = [self._model.piece_to_id(_SPACE)]  # the model adds no space to an empty text
-        # One text a call: for a list, the model starts threads each time.
-        return [np.array(self._model.encode(text[1:]) if text != " " else alone, "<u4").tobytes() for text in spaced]
+        found = []
+        for text in spaced:
+            # One text a call: for a list, the model starts threads each time.
+            ids = np.array(self._model.encode(text[1:]) if text != " " else alone, "<u4")
+            if not self._gives(ids, text):
+                self._altered.add(text)
+            found.append(ids.tobytes())
+        return found
 
 
 def byte_level_tokens(tokenizer_file: str) -> list[bytes]:
@@ -104,24 +123,23 @@ class TokenizerPair:
 
     def __init__(self, a_file: str, b_file: str):
         self._a, self._b = Encoder(a_file, _REMEMBERED), PieceEncoder(b_file)
-        self._a_bytes, self._b_bytes = (np.array(x, object) for x in (byte_level_tokens(a_file), self._b.token_bytes))
-        self._a_sizes = np.array([len(x) for x in self._a_bytes])
-        self._b_sizes = np.array([len(x) for x in self._b_bytes])
-        self.n_a, self.n_b = len(self._a_bytes), len(self._b_bytes)
-        b_ids = {token: i for i, token in reversed(list(enumerate(self._b_bytes)))}
-        self.same = np.array([b_ids.get(token, -1) for token in self._a_bytes])
+        if Tokenizer.from_file(a_file).normalizer is not None:
+            raise ValueError(f"{a_file} changes texts before it cuts them into tokens")
+        a_tokens, b_tokens = byte_level_tokens(a_file), self._b.token_bytes
+        self._a_sizes, self._b_sizes = (np.array([len(x) for x in tokens]) for tokens in (a_tokens, b_tokens))
+        self.n_a, self.n_b = len(a_tokens), len(b_tokens)
+        b_ids = {token: i for i, token in reversed(list(enumerate(b_tokens)))}
+        self.same = np.array([b_ids.get(token, -1) for token in a_tokens])
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Both id lists; empty where one side's tokens don't give the text's bytes back."""
+        """Both id lists; empty if the pieces don't give the text's bytes back.
+
+        Byte-level tokens always do.
+        """
         if not text:
             return b"", b""
-        spaced = " " + text
-        wanted = spaced.encode()
-        a, b = self._a.encode(spaced), self._b.encode(spaced)
-        for ids, tokens in ((a, self._a_bytes), (b, self._b_bytes)):
-            if b"".join(tokens[np.frombuffer(ids, "<u4")].tolist()) != wanted:
-                return b"", b""
-        return a, b
+        pieces = self._b.encode(" " + text)
+        return (b"", b"") if pieces is None else (self._a.encode(" " + text), pieces)
 
     def group_ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which tokens of each side end where one of the other side ends.
@@ -147,7 +165,7 @@ def encode_both(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id
     ``a_file`` is a byte-level tokenizer and ``b_file`` a piece model, which puts
     a space before each text; the first one gets the same space.  Names of
     special tokens in a text are ordinary text.  Both lists are empty for a text
-    that is null or empty or that one side can't give back byte for byte.
+    that is null or empty or that the pieces can't give back byte for byte.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

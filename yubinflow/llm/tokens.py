@@ -43,14 +43,15 @@ class Encoder:
         chunks = _CHUNKS.findall(text)
         memo = self._memo
         new = set(chunks).difference(memo)
-        if new:
-            if len(memo) + len(new) > self._remembered:
-                memo.clear()
-                new = set(chunks)
-            self._learn(new)
-        return b"".join(map(memo.__getitem__, chunks))
+        learnt = self._learn(new) if new else new
+        ids = b"".join(map(memo.__getitem__, chunks))
+        if len(memo) > self._remembered:  # the chunks that were met first are the frequent ones
+            for chunk in learnt:
+                del memo[chunk]
+        return ids
 
-    def _learn(self, chunks: set[str]) -> None:
+    def _learn(self, chunks: set[str]) -> set[str]:
+        """Remember the ids of new chunks; returns all that is new in the memory."""
         cut = {chunk: found.groups() for chunk in chunks if (found := _WORD_AND_REST.fullmatch(chunk))}
         parts = chunks - cut.keys()
         parts.update(part for pair in cut.values() for part in pair)
@@ -60,6 +61,7 @@ class Encoder:
         self._memo.update(zip(words, self._words(words), strict=True))
         self._memo.update(zip(others, self._direct(others), strict=True))
         self._memo.update((chunk, self._memo[word] + self._memo[rest]) for chunk, (word, rest) in cut.items())
+        return wanted | chunks
 
     def _words(self, words: list[str]) -> list[bytes]:
         """The ids of texts that are letters after white space, from one call for all of them."""
