@@ -5,10 +5,12 @@ Everything lives under one root folder on shared storage:
 * ``snapshots/<table>/<snapshot_name>-<random>/`` - one Parquet folder per
   published master, globally sorted by key.  No two publishes share one.
 * ``catalog/`` - an append-only Parquet log of publish and drop events.
-  The live snapshot of a table is its newest published, undropped one, so
-  switching readers is the single append of one small file, made only
-  after the snapshot is completely written.  A failed write leaves the
-  previous snapshot live.
+  The live snapshot of a table is its newest published one, so switching
+  readers is the single append of one small file, made only after the
+  snapshot is completely written.  Before that, the table's view is set to
+  ask this log which of the two snapshots is live.  The append therefore
+  switches the warehouse and every reader of the view at once, and a failure
+  at any earlier step leaves both on the previous snapshot.
 * ``ledger/ingestion_runs`` and ``ledger/ingestion_files`` - append-only
   run and file records; optional: without them nothing is recorded.
 * ``staging/landed`` - the short-lived landed rows of one run.
@@ -20,6 +22,7 @@ after the last month applied.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -42,6 +45,8 @@ from yubinflow.schemas import (
     SNAPSHOT_COLUMNS,
 )
 
+logger = logging.getLogger(__name__)
+
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("snapshot_id", T.LongType()),
@@ -74,9 +79,13 @@ class Published:
 class Warehouse:
     """Snapshots, catalog, ledger and staging under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        """``buckets`` stores new snapshots hashed by key, so that merging a
+        large month needs no shuffle of the master.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self._owned: set[str] = set()
 
     # -- paths -------------------------------------------------------------
@@ -153,7 +162,14 @@ class Warehouse:
         event = self.live_event(table)
         if event is None:
             return self.spark.createDataFrame([], MASTER_SCHEMA)
-        return self.spark.read.parquet(event["location"]).select(*MASTER_COLUMNS)
+        return self._snapshot(event["location"]).select(*MASTER_COLUMNS)
+
+    def _snapshot(self, location: str) -> DataFrame:
+        """A snapshot's rows, by its table where there is one, as that knows its buckets."""
+        ident = self.statistics_table(location)
+        if self.buckets and self.spark.catalog.tableExists(ident):
+            return self.spark.table(ident)
+        return self.spark.read.parquet(location)
 
     def high_water(self, table: str) -> int:
         event = self.live_event(table)
@@ -242,47 +258,86 @@ class Warehouse:
         id written); pass the carried mark so deleted ids are not reused.
 
         The rows are globally sorted by key, so Parquet row-group statistics
-        prune lookups by postal code; the row count is observed during the
-        write, not by a second pass.  Table statistics are computed through
-        the session catalog.  Only then is the publish event appended.
+        prune lookups by postal code, or with ``buckets`` sorted in each bucket.
+        The row count is observed during the write, not by a second pass.  Table
+        statistics are computed through the session catalog.  Only then are
+        readers switched.
         """
         now = now or datetime.now()
         name = self._snapshot_name(table, now.date())
         location = f"{self.root}/snapshots/{table}/{name}-{uuid.uuid4().hex[:12]}"
         observed = Observation(f"publish_{name}")
-        # Observed after the sort, whose sampling reads the rows once more.
-        rows = master.select(*MASTER_COLUMNS).orderBy(*KEY).observe(
-            observed, F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")
-        )
+        counts = F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")
+        rows = master.select(*MASTER_COLUMNS)
         self._owned.add(location)
         try:
-            rows.write.mode("errorifexists").parquet(location)
+            if self.buckets:
+                dealt = rows.repartition(self.buckets, *KEY).sortWithinPartitions(*KEY).observe(observed, *counts)
+                writer = dealt.write.format("parquet").bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", location)
+                writer.saveAsTable(self.statistics_table(location))
+            else:
+                # Observed after the sort, whose sampling reads the rows once more.
+                rows.orderBy(*KEY).observe(observed, *counts).write.mode("errorifexists").parquet(location)
+                self.spark.sql(f"CREATE TABLE {self.statistics_table(location)} USING parquet LOCATION '{location}'")
+            self.spark.sql(f"ANALYZE TABLE {self.statistics_table(location)} COMPUTE STATISTICS")
+            stats = observed.get
+            n_rows = int(stats.get("rows") or 0)
+            mark = max(high_water or 0, int(stats.get("max_id") or 0))
+            snapshot_id = self._switch(table, name, location, run_id, n_rows, mark, last_month, now)
         except Exception:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.statistics_table(location)}")
             self._delete_owned(location)
             raise
-        stats = observed.get
-        n_rows = int(stats.get("rows") or 0)
-        top_id = int(stats.get("max_id") or 0)
-        self._analyze(location)
-        top = self._last_snapshot_id()
-        mark = max(high_water or 0, top_id)
-        self._append_events(
-            [(top + 1, table, name, now, run_id, location, "publish", n_rows, mark, last_month)]
+        return Published(snapshot_id, name, location, n_rows)
+
+    def restore(self, table: str, snapshot_name: str, run_id: int | None = None) -> Published:
+        """Make a kept snapshot live again, withdrawing all that came after it.
+
+        Nothing is copied.  The last applied month is the snapshot's own, so the
+        next sync goes on from there; the id mark stays, so no id is used again.
+        """
+        kept = self.snapshots().where((F.col("table_name") == table) & (F.col("snapshot_name") == snapshot_name))
+        event = self.events().where("event = 'publish'").join(kept.select("snapshot_id", "location"), ["snapshot_id", "location"]).first()
+        if event is None:
+            raise ValueError(f"{table} has no snapshot {snapshot_name}")
+        now, location = datetime.now(), event["location"]
+        snapshot_id = self._switch(
+            table, snapshot_name, location, run_id, event["n_rows"], self.high_water(table), event["last_month"], now
+        )
+        return Published(snapshot_id, snapshot_name, location, event["n_rows"])
+
+    def _switch(
+        self, table: str, name: str, location: str, run_id: int | None, n_rows: int, mark: int, last_month: str | None, now: datetime
+    ) -> int:
+        """Switch the warehouse and the readers of the table's view to ``location``."""
+        live = self.live_event(table)
+        if live is None:
+            self._append_events([])  # the view needs a log to ask
+        self._choosing_view(table, {location} | ({live["location"]} if live is not None else set()))
+        snapshot_id = self._last_snapshot_id() + 1
+        self._append_events([(snapshot_id, table, name, now, run_id, location, "publish", n_rows, mark, last_month)])
+        try:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{location}`")
+        except Exception:
+            # The switch is made; the view that asks the log reads the same rows, only slower.
+            logger.warning("the view %s still chooses between two snapshots", table, exc_info=True)
+        return snapshot_id
+
+    def _choosing_view(self, table: str, locations: set[str]) -> None:
+        """Let the table's view read whichever of the locations the log says is live."""
+        live = (
+            f"(SELECT max_by(location, struct(snapshot_id, location)) FROM parquet.`{self.catalog_path}` "
+            f"WHERE event = 'publish' AND table_name = '{table}')"
         )
-        # A lasting view: every session of the catalog reads the new snapshot by this name.
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{location}`")
-        return Published(top + 1, name, location, n_rows)
+        columns = ", ".join(MASTER_COLUMNS)
+        parts = [f"SELECT {columns} FROM parquet.`{place}` WHERE {live} = '{place}'" for place in sorted(locations)]
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS " + " UNION ALL ".join(parts))
 
     @staticmethod
     def statistics_table(location: str) -> str:
         """The table that holds a snapshot's statistics, named after its folder."""
         return "`" + location.rpartition("/")[2].replace("-", "_") + "`"
 
-    def _analyze(self, location: str) -> None:
-        ident = self.statistics_table(location)
-        self.spark.sql(f"CREATE TABLE {ident} USING parquet LOCATION '{location}'")
-        self.spark.sql(f"ANALYZE TABLE {ident} COMPUTE STATISTICS")
-
     def expire(self, table: str, keep: int = 3) -> list[str]:
         """Drop all but the live snapshot and the newest ``keep`` backups.
 
