@@ -34,7 +34,7 @@ def _brute_alignment(texts, files):
     a_side = Tokenizer.from_file(files[0])
     a_side.encode_special_tokens = True
     b_side = sentencepiece.SentencePieceProcessor(model_file=files[1])
-    a_tokens, b_tokens = token_alignment.byte_level_tokens(files[0]), token_alignment.PieceEncoder(files[1]).token_bytes
+    a_tokens, b_tokens = token_alignment.byte_level_tokens(a_side), token_alignment.PieceEncoder(files[1]).token_bytes
     groups, links = {}, {}
     for doc, text in texts.items():
         a = a_side.encode(" " + text, add_special_tokens=False).ids if text else []

@@ -33,7 +33,7 @@ _CHARS_AT_ONCE = 1 << 20
 # Ids that are compared at once, unless one text alone has more.
 _IDS_AT_ONCE = 1 << 19
 # Words that each encoder remembers.
-_REMEMBERED = 200_000
+_REMEMBERED = 150_000
 _SPACED_WORDS = re.compile(r" *[^ ]+| +")
 _SPACE = "▁"
 
@@ -78,6 +78,10 @@ class PieceEncoder:
             self._altered.difference_update(new)
         return ids
 
+    def forget(self) -> None:
+        self._memo.clear()
+        self._altered.clear()
+
     def _gives(self, ids: np.ndarray, text: str) -> bool:
         return b"".join([self.token_bytes[i] for i in ids.tolist()]) == text.encode()
 
@@ -105,7 +109,7 @@ class PieceEncoder:
         return found
 
 
-def byte_level_tokens(tokenizer_file: str) -> list[bytes]:
+def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes of every token of a byte-level vocabulary.
 
     Such vocabularies write a visible Latin-1 character as itself and the other
@@ -114,7 +118,6 @@ def byte_level_tokens(tokenizer_file: str) -> list[bytes]:
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
     byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-    tokenizer = Tokenizer.from_file(tokenizer_file)
     return [bytes(byte_of[c] for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
 
 
@@ -123,9 +126,10 @@ class TokenizerPair:
 
     def __init__(self, a_file: str, b_file: str):
         self._a, self._b = Encoder(a_file, _REMEMBERED), PieceEncoder(b_file)
-        if Tokenizer.from_file(a_file).normalizer is not None:
+        tokenizer = Tokenizer.from_file(a_file)
+        if tokenizer.normalizer is not None:
             raise ValueError(f"{a_file} changes texts before it cuts them into tokens")
-        a_tokens, b_tokens = byte_level_tokens(a_file), self._b.token_bytes
+        a_tokens, b_tokens = byte_level_tokens(tokenizer), self._b.token_bytes
         self._a_sizes, self._b_sizes = (np.array([len(x) for x in tokens]) for tokens in (a_tokens, b_tokens))
         self.n_a, self.n_b = len(a_tokens), len(b_tokens)
         b_ids = {token: i for i, token in reversed(list(enumerate(b_tokens)))}
@@ -141,6 +145,11 @@ class TokenizerPair:
         pieces = self._b.encode(" " + text)
         return (b"", b"") if pieces is None else (self._a.encode(" " + text), pieces)
 
+    def forget_words(self) -> None:
+        """Free what only encoding needs; the process may go on with other steps."""
+        self._a.forget()
+        self._b.forget()
+
     def group_ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which tokens of each side end where one of the other side ends.
 
@@ -213,6 +222,7 @@ def count_pairs(encoded: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(a_file, b_file)
+        pair.forget_words()
         equal = np.zeros(pair.n_a, "int64")
         names = ["a_id", "b_id", "links"]
         for batch in _parts(batches):

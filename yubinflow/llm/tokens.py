@@ -50,6 +50,9 @@ class Encoder:
                 del memo[chunk]
         return ids
 
+    def forget(self) -> None:
+        self._memo.clear()
+
     def _learn(self, chunks: set[str]) -> set[str]:
         """Remember the ids of new chunks; returns all that is new in the memory."""
         cut = {chunk: found.groups() for chunk in chunks if (found := _WORD_AND_REST.fullmatch(chunk))}
