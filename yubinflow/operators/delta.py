@@ -128,6 +128,22 @@ def apply_delta(
     return DeltaResult(merged.master, merged.inserted, merged.high_water)
 
 
+def reconcile(master: DataFrame, rows: DataFrame, run_id: int | None = None, high_water: int | None = None) -> UpsertResult:
+    """Bring the master in line with a full list without renumbering it.
+
+    The result has one row per key of ``rows`` (master data with ``line_no``) and
+    the readings of its last line.  A key that the master has keeps the row of its
+    lowest id, new keys get new ids, and all other rows go.  ``run_id`` is set
+    on new rows and where the readings change.
+    """
+    wanted = last_add_per_key(rows)
+    others = [c for c in MASTER_COLUMNS if c not in KEY]
+    first = master.groupBy(*KEY).agg(F.min(F.struct("id", *[c for c in others if c != "id"])).alias("_first"))
+    kept = first.select(*KEY, "_first.*").select(*MASTER_COLUMNS).join(wanted.select(*KEY), KEY, "left_semi").select(*MASTER_COLUMNS)
+    start = max_id(master) if high_water is None else high_water
+    return upsert(kept, wanted, run_id=run_id, high_water=start)
+
+
 def full_load(landed: DataFrame, run_id: int | None = None) -> DataFrame:
     """A master from the full file alone: one row per line, no filtering.
 

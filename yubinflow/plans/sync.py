@@ -2,11 +2,11 @@
 
 Order of the steps, and why:
 
-1. Check that the month's files are there and that every line loads.  Any
-   missing file or rejected line fails the run before anything is
-   published, and the live master stays as it is.
-2. Land the typed lines in staging (a written table, so the apply reads
-   them once instead of re-parsing the feed).
+1. Land the typed lines in staging, a written table, and count each file's
+   lines and rejects during that write, so the feed is parsed once.
+2. Check that the files are there and that every line loads.  Any missing
+   file or rejected line fails the run before anything is published, and
+   the live master stays as it is.
 3. Apply the month (upsert, then delete) or build the full master.
 4. Publish the result as a new snapshot and switch readers to it; expire
    backups beyond the newest ``keep``.
@@ -21,16 +21,16 @@ message and raised again; staging is emptied and the live master stays.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from yubinflow.functions.periods import is_valid_yymm_text, month_file_names, next_yymm
-from yubinflow.operators.delta import apply_delta, full_load, landed_to_keys, landed_to_master
+from yubinflow.functions.periods import DEFAULT_BASE_URI, file_yymm, is_valid_yymm_text, month_file_names, next_yymm
+from yubinflow.operators.delta import apply_delta, full_load, landed_to_keys, landed_to_master, reconcile
 from yubinflow.operators.validate import typed_flags
 from yubinflow.schemas import FULL_FILE, LANDED_FIELDS
 from yubinflow.sources.feed import current_lines, month_lines, reject_reason
@@ -109,11 +109,44 @@ def _landed(parsed: DataFrame) -> DataFrame:
     return typed_flags(parsed).select("file_name", "line_no", *LANDED_FIELDS)
 
 
-def _file_stats(parsed: DataFrame) -> dict[str, tuple[int, int]]:
-    rows = parsed.groupBy("file_name").agg(
-        F.count("*").alias("n"), F.count_if(F.col("reason").isNotNull()).alias("bad")
-    ).collect()  # one row per file of the run
-    return {r["file_name"]: (int(r["n"]), int(r["bad"])) for r in rows}
+@dataclass
+class FileStats:
+    """What landed of one file: lines, rejected lines and bytes with line ends."""
+
+    lines: int
+    rejected: int
+    size: int
+
+
+def _land(wh: Warehouse, parsed: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, dict[str, FileStats]]:
+    """Stage the lines that load; also returns the counts of the files that have lines."""
+    seen = Observation("landed")
+    counts = []
+    for i, name in enumerate(names):
+        own = F.col("file_name") == name
+        counts += [
+            F.count_if(own).alias(f"lines_{i}"),
+            F.count_if(own & F.col("reason").isNotNull()).alias(f"rejected_{i}"),
+            F.sum(F.when(own, F.octet_length("line") + 2)).alias(f"size_{i}"),
+        ]
+    staged = wh.stage(_landed(parsed.observe(seen, *counts).where("reason is null")))
+    got = seen.get
+    stats = {
+        name: FileStats(*(int(got.get(f"{part}_{i}") or 0) for part in ("lines", "rejected", "size"))) for i, name in enumerate(names)
+    }
+    return staged, {name: own for name, own in stats.items() if own.lines}
+
+
+def _delivered(wh: Warehouse, source: str, stats: dict[str, FileStats]) -> DataFrame:
+    """File-ledger rows for the archives that the landed files came in.
+
+    The size is that of the lines.  Lines carry no archive bytes, so the hash
+    is '', the ledger's value for an unknown one.
+    """
+    base = DEFAULT_BASE_URI.format(source_system=source)
+    names = {name: name.removesuffix("csv") + "zip" for name in stats}
+    rows = [(base + names[name], names[name], own.size, "") for name, own in stats.items()]
+    return wh.spark.createDataFrame(rows, "source_uri string, file_name string, size_bytes long, hash_sha256 string")
 
 
 def _run_row(source: str, mode: str, as_of: date, started: datetime, status: str,
@@ -144,26 +177,34 @@ def sync_delta_month(
     keep: int = 3,
     order: str = "add_del",
     notes: str = "",
+    arrived: Collection[str] = (),
 ) -> RunOutcome:
-    """Apply month ``yymm`` of ``lines`` to the live master of ``table``."""
+    """Apply month ``yymm`` of ``lines`` to the live master of ``table``.
+
+    ``files`` are the fetched archives to record with the run, by default those
+    that the lines came in.  A file without lines counts as missing unless
+    ``arrived`` names it.
+    """
     started = datetime.now()
     as_of = as_of or date.today()
     if run_id is None and wh.has_ledger():
         run_id = wh.next_run_id()
-    add, dele = month_file_names(yymm)
-    parsed = checked_lines(lines, add, dele)
-    stats = _file_stats(parsed)
-    missing = [name for name in (add, dele) if name not in stats]
-    landed_rows = sum(n for n, _ in stats.values())
-    if missing or any(bad for _, bad in stats.values()):
+    add, dele = names = month_file_names(yymm)
+    parsed = checked_lines(lines, *names)
+    with _recording_failure(wh, "land", files, _run_row(source, "diff", as_of, started, FAILED, 0, "{}", run_id, notes)):
+        staged, stats = _land(wh, parsed, names)
+    files = files if files is not None else _delivered(wh, source, stats)
+    missing = [name for name in names if name not in stats and name not in arrived]
+    landed_rows = sum(own.lines for own in stats.values())
+    if missing or any(own.rejected for own in stats.values()):
         doc = errors_document(parsed.filter(F.col("reason").isNotNull()), missing)
         wh.empty_staging()
         wh.record_run(_run_row(source, "diff", as_of, started, FAILED, landed_rows, doc, run_id, notes), files)
         return RunOutcome(run_id, "diff", yymm, FAILED, landed_rows, doc)
-    notes = notes or f"{stats[add][0]} add rows, {stats[dele][0]} del rows"
+    n_add, n_del = (stats[name].lines if name in stats else 0 for name in names)
+    notes = notes or f"{n_add} add rows, {n_del} del rows"
     run = _run_row(source, "diff", as_of, started, SUCCEEDED, landed_rows, "{}", run_id, notes)
     with _recording_failure(wh, "apply", files, run):
-        staged = wh.stage(_landed(parsed))
         result = apply_delta(
             wh.live(table),
             landed_to_master(staged.filter(F.col("file_name") == add)),
@@ -194,36 +235,64 @@ def sync_full_refresh(
     files: DataFrame | None = None,
     keep: int = 3,
     last_month: str | None = None,
+    keep_ids: bool = False,
 ) -> RunOutcome:
-    """Rebuild the master from the full file alone and publish it.
+    """Bring the master in line with the full file alone and publish it.
 
     An empty or rejected full file is refused: the run is Failed and the
     live master stays.  ``last_month`` is the month whose state the file has,
     by default the one before ``as_of``; later months are applied to it.
+
+    The master is built anew, with new ids.  With ``keep_ids`` only the rows that
+    differ are inserted, updated or deleted, and the run's notes count them.
     """
     started = datetime.now()
     as_of = as_of or date.today()
     if run_id is None and wh.has_ledger():
         run_id = wh.next_run_id()
     parsed = checked_lines(lines, FULL_FILE)
-    stats = _file_stats(parsed)
-    n, bad = stats.get(FULL_FILE, (0, 0))
-    if n == 0 or bad:
-        missing = [FULL_FILE] if n == 0 else []
+    with _recording_failure(wh, "land", files, _run_row(source, "full", as_of, started, FAILED, 0, "{}", run_id)):
+        staged, stats = _land(wh, parsed, (FULL_FILE,))
+    files = files if files is not None else _delivered(wh, source, stats)
+    own = stats.get(FULL_FILE, FileStats(0, 0, 0))
+    if own.lines == 0 or own.rejected:
+        missing = [FULL_FILE] if own.lines == 0 else []
         doc = errors_document(parsed.filter(F.col("reason").isNotNull()), missing)
         wh.empty_staging()
-        wh.record_run(_run_row(source, "full", as_of, started, FAILED, n, doc, run_id), files)
-        return RunOutcome(run_id, "full", None, FAILED, n, doc)
-    run = _run_row(source, "full", as_of, started, SUCCEEDED, n, "{}", run_id)
+        wh.record_run(_run_row(source, "full", as_of, started, FAILED, own.lines, doc, run_id), files)
+        return RunOutcome(run_id, "full", None, FAILED, own.lines, doc)
+    run = _run_row(source, "full", as_of, started, SUCCEEDED, own.lines, "{}", run_id)
     last_month = last_month or previous_month_start(as_of).strftime("%y%m")
+    before, mark, inserted = wh.live(table), wh.high_water(table), 0
     with _recording_failure(wh, "apply", files, run):
-        master = full_load(wh.stage(_landed(parsed)), run_id=run_id)
+        if keep_ids:
+            merged = reconcile(before, landed_to_master(staged), run_id=run_id, high_water=mark)
+            master, high_water, inserted = merged.master, merged.high_water, merged.inserted
+        else:
+            master, high_water = full_load(staged, run_id=run_id), own.lines
     with _recording_failure(wh, "publish", files, run):
-        published = wh.publish(master, table, run_id=run_id, high_water=n, last_month=last_month)
+        n_before = before.count() if keep_ids else 0
+        published = wh.publish(master, table, run_id=run_id, high_water=high_water, last_month=last_month)
+    if keep_ids:
+        updated = wh.live(table).where((F.col("run_id") == run_id) & (F.col("id") <= mark)).count()
+        deleted = n_before - (published.n_rows - inserted)
+        run["notes"] = f"{inserted} rows inserted, {updated} updated, {deleted} deleted"
     wh.expire(table, keep=keep)
     wh.record_run({**run, "finished_at": datetime.now()}, files)
     wh.empty_staging()
-    return RunOutcome(run_id, "full", None, SUCCEEDED, n, "{}", published.snapshot_name)
+    return RunOutcome(run_id, "full", None, SUCCEEDED, own.lines, "{}", published.snapshot_name)
+
+
+def roll_back(wh: Warehouse, snapshot_name: str, table: str = "postal_codes", source: str = "postal_utf", as_of: date | None = None) -> None:
+    """Make a backup the live master again and record that as a run.
+
+    The next catch-up goes on after the month that the backup stands for.
+    """
+    started = datetime.now()
+    run_id = wh.next_run_id() if wh.has_ledger() else None
+    restored = wh.restore(table, snapshot_name, run_id=run_id)
+    notes = f"rolled back to {snapshot_name}"
+    wh.record_run(_run_row(source, "full", as_of or date.today(), started, SUCCEEDED, restored.n_rows, "{}", run_id, notes))
 
 
 def catch_up_months(
@@ -234,26 +303,32 @@ def catch_up_months(
     after: str | None = None,
     as_of: date | None = None,
     files: DataFrame | None = None,
+    until: str | None = None,
 ) -> list[RunOutcome]:
     """Apply every month after the last applied one, in order, until one fails.
 
     Months run from the one after ``after`` (default: the live snapshot's
-    last month) up to the newest month with a file; the first month that
+    last month) up to ``until`` or the newest month with a file; the first month that
     is missing a file or has a rejected line is recorded as Failed and
     ends the catch-up, leaving it and later months unapplied.  ``files`` are
-    fetched archives; each run records those of its month.
+    fetched archives, also those that hold no line; each run records those of
+    its month.
     """
     last = after or wh.last_month(table)
     if last is None:
         raise ValueError("no applied month to continue from")
-    newest = (
-        month_lines(lines).filter(F.col("yymm").isNotNull()).agg(F.max("yymm")).first()[0]
-    )
+    arrived: set[str] = set()
+    if files is not None:  # two archive names a month
+        arrived = {row["file_name"].removesuffix("zip") + "csv" for row in files.select("file_name").distinct().collect()}
+    named = month_lines(lines).select("yymm")
+    if files is not None:
+        named = named.unionByName(files.select(file_yymm(F.col("file_name")).alias("yymm")))
+    newest = until or named.agg(F.max("yymm")).first()[0]
     outcomes: list[RunOutcome] = []
     month = next_yymm(last)
     while newest is not None and month <= newest:
         own = files.filter(F.col("file_name").isin(*month_file_names(month, "zip"))) if files is not None else None
-        outcome = sync_delta_month(wh, lines, month, table=table, source=source, as_of=as_of, files=own)
+        outcome = sync_delta_month(wh, lines, month, table=table, source=source, as_of=as_of, files=own, arrived=arrived)
         outcomes.append(outcome)
         if outcome.status != SUCCEEDED:
             break

@@ -106,6 +106,10 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return fs.exists(p)
+
     def _delete_owned(self, location: str) -> bool:
         """Remove a folder, but only one this object wrote in this run."""
         if location not in self._owned:
@@ -313,7 +317,8 @@ class Warehouse:
         live = self.live_event(table)
         if live is None:
             self._append_events([])  # the view needs a log to ask
-        self._choosing_view(table, {location} | ({live["location"]} if live is not None else set()))
+        readable = live is not None and self._exists(live["location"])
+        self._choosing_view(table, {location, live["location"]} if readable else {location})
         snapshot_id = self._last_snapshot_id() + 1
         self._append_events([(snapshot_id, table, name, now, run_id, location, "publish", n_rows, mark, last_month)])
         try:
@@ -363,7 +368,11 @@ class Warehouse:
             ]
         )
         left = []
+        # A restored snapshot shares its files with the one that it repeats.
+        in_use = {r["location"] for r in self.snapshots().select("location").collect()}
         for r in rows:
+            if r["location"] in in_use:
+                continue
             if r["location"].startswith(f"{self.root}/snapshots/"):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.statistics_table(r['location'])}")
             if not self._delete_owned(r["location"]):
