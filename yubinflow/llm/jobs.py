@@ -76,11 +76,8 @@ def token_records_job(spark: SparkSession, folder: str, tokenizer_folder: str |
     token_records.write_records(
         read_table(spark, folder, "documents"), out, tokenizer_file(RECORD_TOKENIZER, tokenizer_folder), end_id=1
     )
-    records = token_records.read_records(spark, out).select("shard", "position", F.crc32("ids").alias("ids_crc32"))
     index = spark.read.parquet(f"{out}/index")
-    return index.join(records, ["shard", "position"]).select(
-        F.col("doc").alias("doc_id"), "start", "n_tokens", "ids_crc32", "shard", "position"
-    )
+    return index.select(F.col("doc").alias("doc_id"), "start", "n_tokens", "ids_crc32", "shard", "position")
 
 
 def secrets_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,7 +103,8 @@ def drop_repeated_lines(
     columns = [c for c in docs.columns if c != "lines_removed"]
     # The row stays one column until the end, so that no name in it can clash.
     rows = docs.select(F.struct(*columns).alias("row"))
-    joined = rows.join(cuts, F.col("row")[id_col].cast("long") == F.col("doc"), "left")
+    # The cuts can be as many as the documents, so they are never sent to every task.
+    joined = rows.join(cuts.hint("merge"), F.col("row")[id_col].cast("long") == F.col("doc"), "left")
     text = F.col("row")[text_col]
     kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains("cut", at))
     changed = F.when(F.col("cut").isNull(), text).otherwise(F.array_join(kept, "\n"))

@@ -126,7 +126,7 @@ class TokenizerPair:
 
     def __init__(self, a_file: str, b_file: str):
         self._a, self._b = Encoder(a_file, _REMEMBERED), PieceEncoder(b_file)
-        tokenizer = Tokenizer.from_file(a_file)
+        tokenizer = self._a.tokenizer
         if tokenizer.normalizer is not None:
             raise ValueError(f"{a_file} changes texts before it cuts them into tokens")
         a_tokens, b_tokens = byte_level_tokens(tokenizer), self._b.token_bytes
@@ -181,8 +181,9 @@ def encode_both(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id
         pair = tokenizer_pair(a_file, b_file)
         for batch in batches:
             found, size = [], 0
-            for row, (doc, text) in enumerate(zip(*(column.to_pylist() for column in batch.columns), strict=True), 1):
-                found.append((doc, *pair.encode(text)))
+            for row, (doc, value) in enumerate(zip(*batch.columns, strict=True), 1):
+                text = value.as_py()
+                found.append((doc.as_py(), *pair.encode(text)))
                 size += len(text or "")
                 if size > _CHARS_AT_ONCE or row == batch.num_rows:
                     ids, a, b = zip(*found, strict=True)

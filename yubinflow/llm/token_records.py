@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yubinflow.llm.shared import saved
 from yubinflow.llm.tokens import encoder
 
 _HEAD = struct.Struct("<QI")
@@ -83,8 +84,9 @@ def write_records(
     the order and raises an error.  An empty table gives an empty index.
 
     The index has one row per record: ``doc``, ``shard`` (file name),
-    ``position`` (its first byte), ``n_tokens`` and ``start`` (ids of all
-    documents before it).
+    ``position`` (its first byte), ``n_tokens``, ``start`` (ids of all documents
+    before it) and ``ids_crc32``, the checksum of the ids as read back from the
+    file, as unsigned 32-bit numbers.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +141,13 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each record lies, with the number of ids before it."""
-    records = read_records(spark, folder).select(
-        "doc", "shard", "position", (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
-    )
+    """Where each record lies, with the number of ids before it and their checksum.
+
+    The shards are read back once, into a small table that the rest starts from.
+    """
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    read_back = read_records(spark, folder).select("doc", "shard", "position", n_tokens, F.crc32("ids").alias("ids_crc32"))
+    records = saved(read_back, "token-positions")
     in_shard = Window.partitionBy("shard").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shard.  Names settle the order only where shards share an id;
     # a longer name has a higher file number.
@@ -155,5 +160,5 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
     return (
         records.withColumn("ahead", F.coalesce(F.sum("n_tokens").over(in_shard), F.lit(0)))
         .join(starts, "shard")
-        .select("doc", "shard", "position", "n_tokens", (F.col("shard_start") + F.col("ahead")).alias("start"))
+        .select("doc", "shard", "position", "n_tokens", "ids_crc32", (F.col("shard_start") + F.col("ahead")).alias("start"))
     )

@@ -26,15 +26,15 @@ class Encoder:
     """A tokenizer file's encoder, with a memory of bounded size for chunks of text."""
 
     def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        [self._between_id] = self._tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        [self._between_id] = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self._remembered = remembered
         self._memo: dict[str, bytes] = {}
 
     @property
     def vocabulary_size(self) -> int:
-        return self._tokenizer.get_vocab_size()
+        return self.tokenizer.get_vocab_size()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, without special tokens, as little-endian 32-bit numbers."""
@@ -79,7 +79,7 @@ class Encoder:
         return [np.array(x.ids, "<u4").tobytes() for x in self._encode(texts)]
 
     def _encode(self, texts: list[str]) -> list[Encoding]:
-        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @cache
