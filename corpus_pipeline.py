@@ -29,8 +29,19 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def _with_row_key(docs: DataFrame) -> DataFrame:
-    """Number the rows as ``row_key``, since ids may be null or repeat; saved, so that the numbers stay."""
-    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    """Number the rows as ``row_key``, since ids may be null or repeat.
+
+    A row that is read from a file has its place there, which stays the same
+    however often and wherever it is read.  Other rows are saved with numbers.
+    """
+    names = sorted(path.rpartition("/")[2] for path in docs.inputFiles())
+    if not names or len(set(names)) < len(names):
+        return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    # One row per file.
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "file_no long, file_name string")
+    placed = docs.select(*docs.columns, F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.row_index").alias("row_index"))
+    key = F.shiftleft("file_no", 36) + F.col("row_index")
+    return placed.join(F.broadcast(files), "file_name").select(*docs.columns, key.alias("row_key"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
