@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yubinflow.functions.periods import MONTH_FILE, yymm_of_date
-from yubinflow.schemas import RUN_DEFAULTS, RUNS_SCHEMA
+from yubinflow.schemas import NOW, OTHER_DEFAULTS, TABLE_SCHEMAS, TYPE_DEFAULTS
 
 SUCCEEDED = "Succeeded"
 FAILED = "Failed"
@@ -24,27 +24,20 @@ def _seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
 
 
-def apply_defaults(partial: DataFrame, now: datetime | Column | None = None) -> DataFrame:
-    """Complete partial run rows with the ledger's declared defaults.
+def apply_defaults(partial: DataFrame, table: str = "ingestion_runs", now: datetime | Column | None = None) -> DataFrame:
+    """Complete partial rows of a table with its declared column defaults.
 
-    Given columns are kept as they are (an explicit ``''`` included); every
-    omitted column gets its default, ``started_at`` the time ``now``.
+    Given columns are kept as they are, also an explicit ``''`` or NULL; every
+    omitted column gets its default.  ``now`` stands for the current time.  Ids are
+    left NULL for :func:`~yubinflow.operators.ids.assign_ids`.
     """
-    if now is None:
-        started = F.localtimestamp()
-    elif isinstance(now, Column):
-        started = now
-    else:
-        started = F.lit(now)
+    current = F.localtimestamp() if now is None else now if isinstance(now, Column) else F.lit(now)
     out = []
-    for field in RUNS_SCHEMA.fields:
-        name = field.name
-        if name in partial.columns:
-            out.append(F.col(name).cast(field.dataType).alias(name))
-        elif name == "started_at":
-            out.append(started.cast(T.TimestampNTZType()).alias(name))
-        else:
-            out.append(F.lit(RUN_DEFAULTS.get(name)).cast(field.dataType).alias(name))
+    for field in TABLE_SCHEMAS[table].fields:
+        kind = field.dataType.simpleString()
+        default = OTHER_DEFAULTS[table].get(field.name, TYPE_DEFAULTS.get(kind))
+        value = F.col(field.name) if field.name in partial.columns else current if default is NOW else F.lit(default)
+        out.append(value.cast(field.dataType).alias(field.name))
     return partial.select(*out)
 
 

@@ -32,7 +32,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def apply_defaults_job(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Run rows reduced to id, source and status, completed with defaults."""
     partial = _t(spark, folder, "ingestion_runs").select("run_id", "source_system", "status")
-    return lr.apply_defaults(partial, now)
+    return lr.apply_defaults(partial, now=now)
 
 
 def find_runs_job(

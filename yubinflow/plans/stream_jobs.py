@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from yubinflow.plans.delta_jobs import DEFAULT_RUN_ID
-from yubinflow.plans.sync_jobs import MAIN_SOURCE, TABLE, seeded_warehouse
+from yubinflow.plans.sync_jobs import MAIN_SOURCE, MASTER_STATE, TABLE, seeded_warehouse
 from yubinflow.schemas import FEED_LINE_SCHEMA
 from yubinflow.session import scratch_location
 from yubinflow.sources.warehouse import Warehouse
+from yubinflow.streaming.archive_stream import start_archive_sync
 from yubinflow.streaming.manifest_stream import recorded_manifest, start_manifest_stream
 from yubinflow.streaming.sync_stream import start_sync_stream
 from yubinflow.streaming.validate_stream import table_stream, validate_lines_stream
@@ -52,6 +53,15 @@ def sync_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.live(TABLE)
 
 
+def sync_archive_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The master after streaming the main feed's archives into an empty warehouse."""
+    wh = Warehouse(spark, scratch_location(spark, "warehouse"))
+    wh.create_ledger()
+    archives = table_stream(spark, folder, "main_archives", ARCHIVE_LISTING_SCHEMA)
+    start_archive_sync(archives, wh, f"{wh.root}/checkpoints/archives", full_month=MASTER_STATE).awaitTermination()
+    return wh.live(TABLE)
+
+
 # The recorded manifest: every archive with its size and SHA-256.
 STREAMED_MANIFEST_SQL = """SELECT path AS source_uri, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS source_system,
        regexp_extract(path, '([^/]*)$', 1) AS file_name, CAST(octet_length(content) AS BIGINT) AS size_bytes,

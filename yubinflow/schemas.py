@@ -113,27 +113,24 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
-# Declared defaults of the run ledger for omitted columns.  started_at
-# defaults to the current time and is supplied by the caller.
-RUN_DEFAULTS = {
-    "source_system": "",
-    "version_date": None,
-    "mode": "",
-    "finished_at": None,
-    "status": "",
-    "landed_rows": 0,
-    "notes": "",
-    "errors": "{}",
+# Marks a column whose default is the current time.
+NOW = object()
+
+# The tables with declared column defaults.  A column has the default of its type
+# (an empty text, false, 0) unless it is listed; None stands for NULL.
+TABLE_SCHEMAS = {
+    "postal_codes_landed": LANDED_SCHEMA,
+    "postal_codes": MASTER_SCHEMA,
+    "ingestion_runs": RUNS_SCHEMA,
+    "ingestion_files": FILES_SCHEMA,
 }
-
-# Declared defaults of the file ledger.
-FILE_DEFAULTS = {
-    "run_id": 0,
-    "source_uri": "",
-    "file_name": "",
-    "size_bytes": 0,
-    "hash_sha256": "",
+OTHER_DEFAULTS = {
+    "postal_codes_landed": {"local_government_code": None},
+    "postal_codes": {"id": None, "run_id": None},
+    "ingestion_runs": {"run_id": None, "version_date": None, "started_at": NOW, "finished_at": None, "errors": "{}"},
+    "ingestion_files": {"file_id": None},
 }
+TYPE_DEFAULTS = {"string": "", "boolean": False, "bigint": 0}
 
 # Feed file names.
 FULL_FILE = "utf_ken_all.csv"

@@ -444,6 +444,11 @@ class Warehouse:
         if files is not None:
             self._append_files(files)
 
+    def record_files(self, files: DataFrame, run_id: int) -> None:
+        """Append fetched files to the ledger, if there is one."""
+        if self.has_ledger():
+            self._append_files(files.withColumn("run_id", F.lit(run_id).cast("long")))
+
     def _append_files(self, files: DataFrame) -> None:
         top = self.files().agg(F.max("file_id")).first()[0] or 0
         numbered, _ = number_rows(
