@@ -320,7 +320,18 @@ class Warehouse:
         readable = live is not None and self._exists(live["location"])
         self._choosing_view(table, {location, live["location"]} if readable else {location})
         snapshot_id = self._last_snapshot_id() + 1
-        self._append_events([(snapshot_id, table, name, now, run_id, location, "publish", n_rows, mark, last_month)])
+        try:
+            self._append_events([(snapshot_id, table, name, now, run_id, location, "publish", n_rows, mark, last_month)])
+        except Exception:
+            # The view still names the new files, so they may only go once it doesn't.
+            written_here = location in self._owned
+            self._owned.discard(location)
+            if readable:
+                self._choosing_view(table, {live["location"]})
+            else:
+                self.spark.sql(f"DROP VIEW IF EXISTS `{table}`")
+            self._owned |= {location} if written_here else set()
+            raise
         try:
             self.spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{location}`")
         except Exception:
