@@ -33,7 +33,7 @@ _CHARS_AT_ONCE = 1 << 20
 # Ids that are compared at once, unless one text alone has more.
 _IDS_AT_ONCE = 1 << 19
 # Words that each encoder remembers.
-_REMEMBERED = 150_000
+_REMEMBERED = 100_000
 _SPACED_WORDS = re.compile(r" *[^ ]+| +")
 _SPACE = "▁"
 
