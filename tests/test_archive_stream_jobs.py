@@ -31,6 +31,7 @@ from yubinflow.session import scratch_location
 from yubinflow.sources import archives as ar
 from yubinflow.sources.tables import read_table
 from yubinflow.sources.warehouse import Warehouse
+from yubinflow.streaming.archive_stream import start_archive_sync
 from yubinflow.streaming.validate_stream import start_line_validation
 
 CASES = [
@@ -197,6 +198,30 @@ def test_sync_from_archives_goes_on_after_the_last_applied_month(spark):
     assert [r["postal_code"] for r in wh.live("postal_codes").collect()] == ["0600001"]
 
 
+def test_archive_stream_applies_each_month_once_across_restarts(spark):
+    wh = Warehouse(spark, scratch_location(spark, "archive-stream"))
+    wh.create_ledger()
+    first, second = LINES[0].lstrip("\ufeff"), LINES[1]
+
+    def land(**archives):
+        blobs = {name: _zip({f"{name}.csv": "".join(f"{x}\r\n" for x in lines).encode()}) for name, lines in archives.items()}
+        _listing(spark, {f"file:///landing/main/{name}.zip": blob for name, blob in blobs.items()}).write.mode("append").parquet(f"{wh.root}/in")
+        return run()
+
+    def run():
+        stream = spark.readStream.schema(st.ARCHIVE_LISTING_SCHEMA).parquet(f"{wh.root}/in")
+        start_archive_sync(stream, wh, f"{wh.root}/checkpoint", full_month="2412", table="streamed").awaitTermination()
+        return wh.last_month("streamed"), sorted(r["postal_code"] for r in wh.live("streamed").collect())
+
+    # The second month lands before the first one is whole.
+    assert land(utf_ken_all=[first], utf_add_2502=[first], utf_del_2502=[second], utf_add_2501=[second]) == ("2412", ["0600001"])
+    assert land(utf_del_2501=[]) == ("2502", ["0600001"])
+    assert run() == ("2502", ["0600001"])
+    assert [r["status"] for r in wh.runs().collect()] == ["Succeeded"] * 3
+    names = sorted(r["file_name"] for r in wh.files().collect())
+    assert names == ["utf_add_2501.zip", "utf_add_2502.zip", "utf_del_2501.zip", "utf_del_2502.zip", "utf_ken_all.zip"]
+
+
 def test_hash_check_uses_the_latest_fetch_even_if_it_failed(spark):
     archives = _listing(spark, {f"file:///landing/lab/{name}.zip": b"abc" for name in ("same", "failed", "unknown")})
     digest = "BA7816BF8F01CFEA414140DE5DAE2223B00361A396177A9CB410FF61F20015AD"

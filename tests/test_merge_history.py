@@ -13,6 +13,7 @@ from yubinflow.operators.ids import assign_ids
 from yubinflow.operators.ledger_reports import apply_defaults
 from yubinflow.operators.merge import MergeConflict, merge_rows
 from yubinflow.operators.register import merge_files
+from yubinflow.operators.successors import address_successors
 from yubinflow.plans import replay_jobs, sync, sync_jobs
 from yubinflow.schemas import FILES_SCHEMA, KANA, KEY, MASTER_SCHEMA, RUNS_SCHEMA
 from yubinflow.session import scratch_location
@@ -95,7 +96,7 @@ SERIES = [
     ("utf_add_2501.csv", 1, "new", "a"), ("utf_add_2502.csv", 1, "new", "b"), ("utf_del_2503.csv", 1, "new", "-"),
     ("utf_add_2505.csv", 1, "new", "b"), ("utf_add_2502.csv", 2, "brief", "x"), ("utf_del_2502.csv", 1, "brief", "x"),
     ("utf_add_2501.csv", 2, "twice", "t"), ("utf_del_2504.csv", 1, "twice", "t"), ("utf_del_2501.csv", 9, "unknown", "u"),
-]
+]
 
 
 def test_versions_of_a_key_that_comes_and_goes(spark):
@@ -105,7 +106,7 @@ def test_versions_of_a_key_that_comes_and_goes(spark):
     assert got == [
         ("new", 4, "a", "2501", "2501"), ("new", 4, "b", "2502", "2502"), ("new", 6, "b", "2505", None), ("still", 1, "s", "2412", None),
         ("twice", 2, "t", "2412", "2503"), ("twice", 3, "other", "2412", "2412"), ("twice", 3, "t", "2501", "2503"),
-    ]
+    ]
     assert {r["town"] for r in standing_rows(versions).collect()} == {"new", "still"}
 
 
@@ -125,6 +126,23 @@ def test_history_matches_the_months_in_order(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
 
+def test_successors_are_followed_through_later_months(spark):
+    columns = "yymm string, postal_code string, prefecture string, city string, town string, added boolean, deleted boolean"
+    rows = [
+        # City A becomes B, then C; D has two candidates; E has none; F's successor is deleted without one.
+        ("2501", "1", "P", "A", "t", False, True), ("2501", "1", "P", "B", "t", True, False),
+        ("2503", "1", "P", "B", "t", False, True), ("2503", "1", "Q", "C", "t", True, False),
+        ("2501", "2", "P", "D", "t", False, True), ("2501", "2", "P", "X", "t", True, False), ("2501", "2", "P", "Y", "t", True, False),
+        ("2502", "3", "P", "E", "t", False, True), ("2502", "3", "P", "Z", "t", True, True),
+        ("2501", "4", "P", "F", "t", False, True), ("2501", "4", "P", "G", "t", True, False), ("2502", "4", "P", "G", "t", False, True),
+    ]
+    found = address_successors(spark.createDataFrame(rows, columns), ["2501", "2502", "2503"]).collect()
+    assert {(r["yymm"], r["city"]): (r["new_prefecture"], r["new_city"]) for r in found} == {
+        ("2501", "A"): ("Q", "C"), ("2503", "B"): ("Q", "C"), ("2501", "D"): (None, None), ("2502", "E"): (None, None),
+        ("2502", "Z"): (None, None), ("2501", "F"): (None, None), ("2502", "G"): (None, None),
+    }
+
+
 def test_reconcile_keeps_the_ids_of_rows_that_stay(spark):
     master = _master(spark, (1, "same", "s"), (2, "other", "old"), (3, "gone", "g"), (4, "same", "s"))
     rows = current_loadable(feed_frame(spark, {"utf_ken_all.csv": FULL}), "utf_ken_all.csv").limit(0)
