@@ -139,16 +139,14 @@ def train(
     text_col: str = "text",
     lang_col: str = "lang",
     docs_per_language: int = 1000,
-    entries_per_level: int = 20_000,
 ) -> LanguageModel:
     """Learn the languages that label ``docs``.
 
     Learns from at most ``docs_per_language`` documents of each language,
-    chosen by a hash of their id, and keeps the ``entries_per_level`` most
-    frequent words and n-grams of each length per language, so the model's
-    size depends on the number of languages and not on the table's.  Rows
-    without a text, label or id teach nothing; without any labelled row the
-    model knows no language.
+    chosen by a hash of their id, and keeps all their words and n-grams, so
+    the model's size depends on the number of languages and not on the
+    table's.  Rows without a text, label or id teach nothing; without any
+    labelled row the model knows no language.
     """
     labelled = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
@@ -164,12 +162,8 @@ def train(
         .groupBy("lang", "level", "entry")
         .agg(F.sum("n").alias("n"))
     )
-    frequent = Window.partitionBy("lang", "level").orderBy(F.desc("n"), "entry")
-    kept = saved(
-        counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= entries_per_level).drop("place"),
-        "language-model",
-    )
-    table = kept.toPandas()  # at most languages x levels x entries_per_level rows
+    # At most the entries of docs_per_language texts in each language.
+    table = saved(counts, "language-model").toPandas()
     return _model(sorted(table["lang"].unique()), table)
 
 

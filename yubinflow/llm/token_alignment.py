@@ -125,7 +125,7 @@ class TokenizerPair:
     """Both tokenizers, their tokens' bytes, and the map between equal tokens."""
 
     def __init__(self, a_file: str, b_file: str):
-        self._a, self._b = Encoder(a_file, _REMEMBERED), PieceEncoder(b_file)
+        self._a, self._b = Encoder(a_file, _REMEMBERED, names_are_text=True), PieceEncoder(b_file)
         tokenizer = self._a.tokenizer
         if tokenizer.normalizer is not None:
             raise ValueError(f"{a_file} changes texts before it cuts them into tokens")

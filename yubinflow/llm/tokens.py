@@ -23,11 +23,17 @@ _WORD_AND_REST = re.compile(r"([ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)",
 
 
 class Encoder:
-    """A tokenizer file's encoder, with a memory of bounded size for chunks of text."""
+    """A tokenizer file's encoder, with a memory of bounded size for chunks of text.
 
-    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
+    The name of a special token inside a text gives that token's id, as it does
+    in the tokenizer itself, unless ``names_are_text``.
+    """
+
+    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000, names_are_text: bool = False):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = names_are_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._names = [token.content for token in added if not (names_are_text and token.special)]
         [self._between_id] = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self._remembered = remembered
         self._memo: dict[str, bytes] = {}
@@ -38,7 +44,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, without special tokens, as little-endian 32-bit numbers."""
-        if _OTHER_SPACE.search(text):
+        if _OTHER_SPACE.search(text) or any(name in text for name in self._names):
             return self._direct([text])[0]
         chunks = _CHUNKS.findall(text)
         memo = self._memo
