@@ -196,6 +196,7 @@ def pack_documents(
         return group.assign(sequence_id=bins * groups + group["group"], offset=offsets).drop(columns="group")
 
     schema = "doc long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    group = F.pmod(F.xxhash64("doc", "piece", "start", "ids_crc32"), F.lit(groups))
+    # The place in the file keeps rows that repeat from meeting in one group.
+    group = F.pmod(F.xxhash64("doc", "piece", "start", "ids_crc32", "_metadata.row_index"), F.lit(groups))
     packed = pieces.withColumn("group", group).groupBy("group").applyInPandas(pack, schema)
     return packed.withColumnRenamed("doc", id_col)

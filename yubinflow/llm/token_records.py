@@ -11,6 +11,7 @@ payload            document id (8), bytes per token id (1), the token ids
 =================  ======================================================
 
 with all numbers little-endian and unsigned, but for the signed document id.
+The byte before the token ids is 128 higher if the document has no id.
 A checksum is masked (rotated and shifted by a constant) so that checksums of
 data that itself holds checksums stay reliable.  The index is a Parquet table
 that says where each document lies, so a reader can visit them in any order.
@@ -33,6 +34,7 @@ from yubinflow.llm.tokens import encoder
 _HEAD = struct.Struct("<QI")
 _DOC = struct.Struct("<qB")
 _SUM = struct.Struct("<I")
+_NO_ID = 128
 
 
 def masked_crc(data: bytes) -> int:
@@ -40,17 +42,17 @@ def masked_crc(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc: int, ids: bytes, width: int) -> bytes:
+def frame(doc: int | None, ids: bytes, width: int) -> bytes:
     """One record for a document's ids, given as little-endian 32-bit numbers."""
     packed = np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
-    payload = _DOC.pack(doc, width) + packed
+    payload = (_DOC.pack(0, width + _NO_ID) if doc is None else _DOC.pack(doc, width)) + packed
     length = len(payload).to_bytes(8, "little")
     return b"".join(
         (length, _SUM.pack(masked_crc(length)), payload, _SUM.pack(masked_crc(payload)), b"\n")
     )
 
 
-def unframe(data: bytes, position: int = 0) -> tuple[int, bytes, int]:
+def unframe(data: bytes, position: int = 0) -> tuple[int | None, bytes, int]:
     """The record at ``position``: document id, 32-bit ids, where the next one starts.
 
     Raises ``ValueError`` if a checksum doesn't fit.
@@ -63,6 +65,8 @@ def unframe(data: bytes, position: int = 0) -> tuple[int, bytes, int]:
     if masked_crc(payload) != _SUM.unpack_from(data, start + length)[0]:
         raise ValueError(f"damaged record at byte {position}")
     doc, width = _DOC.unpack_from(payload)
+    if width > _NO_ID:
+        doc, width = None, width - _NO_ID
     ids = np.frombuffer(payload, f"<u{width}", offset=_DOC.size).astype("<u4").tobytes()
     return doc, ids, start + length + _SUM.size + 1
 
@@ -80,8 +84,8 @@ def write_records(
 
     Each document's ids end with ``end_id``; a null or empty text has that id
     alone.  Ids take two bytes if the vocabulary allows it, else four.  Rows
-    that share an id each get a record.  A row without an id has no place in
-    the order and raises an error.  An empty table gives an empty index.
+    that share an id each get a record, and rows without an id come first.  An
+    empty table gives an empty index.
 
     The index has one row per record: ``doc``, ``shard`` (file name),
     ``position`` (its first byte), ``n_tokens``, ``start`` (ids of all documents
@@ -103,7 +107,6 @@ def write_records(
 
     in_order = (
         docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-        .withColumn("doc", F.coalesce("doc", F.raise_error(F.lit("a document has no id")).cast("long")))
         .repartitionByRange("doc")
         .sortWithinPartitions("doc")
     )
@@ -122,6 +125,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit numbers.
     """
 
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary()]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1), strict=True):
@@ -132,7 +137,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                     found.append((doc, shard, position, ids))
                     position, size = after, size + len(ids)
                     if size > 1 << 24 or position >= len(data):
-                        arrays = [pa.array(x) for x in zip(*found, strict=True)]
+                        arrays = [pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), kinds, strict=True)]
                         yield pa.RecordBatch.from_arrays(arrays, ["doc", "shard", "position", "ids"])
                         found, size = [], 0
 
