@@ -21,6 +21,21 @@ _BETWEEN = "0"
 # A word of plain or accented letters and the ASCII sign or digit after it.
 _WORD_AND_REST = re.compile(r"([ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)", re.DOTALL)
 
+# Blanks with a mark between them, and without it.
+_MARKED_BLANKS = [(f"{a}\0{b}", a + b) for a in " \n" for b in " \n"]
+
+
+def chunks_of(text: str) -> list[str]:
+    """The parts that ``_CHUNKS`` finds, in half the time for most texts."""
+    if "\0" in text:
+        return _CHUNKS.findall(text)
+    marked = text.replace(" ", "\0 ").replace("\n", "\0\n")
+    for cut, whole in _MARKED_BLANKS:
+        while cut in marked:
+            marked = marked.replace(cut, whole)
+    chunks = marked.split("\0")
+    return chunks if chunks[0] else chunks[1:]
+
 
 class Encoder:
     """A tokenizer file's encoder, with a memory of bounded size for chunks of text.
@@ -46,7 +61,7 @@ class Encoder:
         """The ids of a text, without special tokens, as little-endian 32-bit numbers."""
         if _OTHER_SPACE.search(text) or any(name in text for name in self._names):
             return self._direct([text])[0]
-        chunks = _CHUNKS.findall(text)
+        chunks = chunks_of(text)
         memo = self._memo
         new = set(chunks).difference(memo)
         learnt = self._learn(new) if new else new
