@@ -171,12 +171,12 @@ def _model(languages: list[str], table: pd.DataFrame) -> LanguageModel:
     tables = {}
     for level in LEVELS:
         rows = table[table["level"] == level]
-        entries, entry_at = np.unique(rows["entry"].to_numpy(str), return_inverse=True)
+        entry_at, entries = pd.factorize(rows["entry"])
         lang_at = np.searchsorted(languages, rows["lang"].to_numpy(str))
         counts = np.full((len(entries), len(languages)), 0.5)  # of what a language lacks
         counts[entry_at, lang_at] = rows["n"]
         totals = np.maximum(1, np.bincount(lang_at, rows["n"], len(languages)))
-        tables[level] = ({entry: at for at, entry in enumerate(entries.tolist())}, np.log(counts / totals))
+        tables[level] = ({entry: at for at, entry in enumerate(entries)}, np.log(counts / totals))
     return LanguageModel(languages, tables)
 
 
