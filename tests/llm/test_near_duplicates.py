@@ -90,3 +90,15 @@ def test_pipeline_drops_benchmark_text_without_an_id(spark, tmp_path):
     docs = spark.createDataFrame([(None, item), (None, other), (4, item), (4, other)], "doc_id long, text string")
     kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
     assert sorted(map(tuple, kept.collect()), key=str) == [(4, other), (None, other)]
+
+
+def test_no_join_sends_a_whole_table_to_every_task(spark, monkeypatch, capsys):
+    made, saved = [], simhash.saved
+    monkeypatch.setattr(simhash, "saved", lambda df, label: made.append(df) or saved(df, label))
+    docs = spark.createDataFrame([(i, f"the same few words {i % 3}") for i in range(9)], "doc_id long, text string")
+    made.append(simhash.near_duplicates(docs))
+    capsys.readouterr()
+    for df in made:
+        df.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

@@ -19,7 +19,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     larger neighbours to its smallest one, then its smaller neighbours.  Each
     step keeps the components and shortens all paths, so a few rounds leave
     one star around each smallest node.  Both steps are aggregations and
-    joins on a node, so a node with very many edges can be split.
+    joins on a node, so a node with very many edges can be split.  No side of
+    a join is sent whole to every task, however small its files are.
     """
     links = saved(
         edges.where("a <> b")
@@ -45,7 +46,7 @@ def _link_larger(links: DataFrame) -> DataFrame:
     both = links.union(links.select("component", "node")).toDF("node", "other")
     lowest = both.groupBy("node").agg(F.min("other").alias("low"))
     return (
-        both.join(lowest, "node")
+        both.join(lowest.hint("merge"), "node")
         .where("other > node")
         .select(F.col("other").alias("node"), F.least("node", "low").alias("component"))
         .distinct()
@@ -54,5 +55,5 @@ def _link_larger(links: DataFrame) -> DataFrame:
 
 def _link_smaller(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("component").alias("low"))
-    lower = links.join(lowest, "node").where("component > low").select("component", "low")
+    lower = links.join(lowest.hint("merge"), "node").where("component > low").select("component", "low")
     return lower.union(lowest).toDF("node", "component").distinct()

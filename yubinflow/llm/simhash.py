@@ -108,12 +108,15 @@ def similar_prints(prints: DataFrame, max_distance: int) -> DataFrame:
     choices = F.array(*[F.col("print").bitwiseAND(mask) for mask in _byte_masks(least_shared)])
     posts = prints.select("node", "print", F.posexplode(choices).alias("places", "bytes"))
     lists = posts.groupBy("places", "bytes").agg(F.count("*").alias("n")).where("n > 1")
-    met = saved(posts.join(lists, ["places", "bytes"]), "postings")
+    # Files of fingerprints are small, but have 70 posts for each.  By the files'
+    # size Spark would send all posts to every task, so the joins here are told
+    # to shuffle both sides.
+    met = saved(posts.join(lists.hint("merge"), ["places", "bytes"]), "postings")
 
     short = met.where(F.col("n") <= PAIRWISE_LIST)
     pairs = (
         short.alias("x")
-        .join(short.alias("y"), ["places", "bytes"])
+        .join(short.alias("y").hint("merge"), ["places", "bytes"])
         .where("x.node < y.node")
         .where(F.bit_count(difference) <= max_distance)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
@@ -125,7 +128,7 @@ def similar_prints(prints: DataFrame, max_distance: int) -> DataFrame:
         "node", F.col("print").bitwiseXOR(F.col("flip")).alias("point")
     )
     lowest = points.groupBy("point").agg(F.min("node").alias("low"), F.count("*").alias("n")).where("n > 1")
-    stars = points.join(lowest, "point").where("node > low").select("low", "node")
+    stars = points.join(lowest.hint("merge"), "point").where("node > low").select("low", "node")
     return pairs.union(stars).distinct()
 
 
@@ -152,5 +155,5 @@ def near_duplicates(
     rows = saved(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     prints = saved(rows.groupBy("print").agg(F.min("id").alias("node")), "prints")
     labels = component_labels(similar_prints(prints.where("node is not null"), max_distance))
-    groups = prints.join(labels, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
-    return rows.join(groups, "print").select(F.col("id").alias(id_col), "print", "component")
+    groups = prints.join(labels.hint("merge"), "node", "left").select("print", F.coalesce("component", "node").alias("component"))
+    return rows.join(groups.hint("merge"), "print").select(F.col("id").alias(id_col), "print", "component")
