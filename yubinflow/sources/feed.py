@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from yubinflow.functions.csvfields import bind_fields, line_fields
 from yubinflow.functions.periods import file_kind, file_yymm
 from yubinflow.schemas import FLAG_FIELDS, LANDED_FIELDS
+from yubinflow.session import spread
 
 DELIVERY = ["file_name", "arrived_at"]
 LINE_ID = ["file_name", "arrived_at", "line_no"]
@@ -67,10 +68,11 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Count rows repeating ``(file_name, arrived_at, line_no)`` once.
 
-    Such rows are copies of one line, so a distinct over all columns (a
-    hash aggregate, combined map-side) keeps one of each.
+    Such rows are copies of one line, so a distinct over all columns keeps
+    one of each.  Hardly any line has copies, so combining them before the
+    shuffle would only hold a whole file in one task's memory.
     """
-    return lines.distinct()
+    return spread(lines, *LINE_ID).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
