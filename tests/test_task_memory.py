@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from yubinflow.operators.compare import multiset_diff
 from yubinflow.sources.feed import unique_lines
 
 LINES = "file_name string, line_no long, byte_offset long, line string, arrived_at timestamp_ntz"
@@ -21,3 +22,10 @@ def test_repeated_lines_are_dropped_after_lines_are_dealt_out(spark, capsys):
     once = unique_lines(spark.createDataFrame([line, line, (*line[:1], 2, 3, "a", None)], LINES))
     assert steps(once, capsys) == ["Exchange", "HashAggregate", "HashAggregate"]
     assert sorted(row["line_no"] for row in once.collect()) == [1, 2]
+
+
+def test_compared_rows_are_counted_after_they_are_dealt_out(spark, capsys):
+    left, right = spark.createDataFrame([(1,), (1,), (None,)], "x int"), spark.createDataFrame([(1,), (2,)], "x int")
+    found = multiset_diff(left, right, ["x"], "left", "right")
+    assert steps(found, capsys)[:3] == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert {tuple(row) for row in found.collect()} == {("left", 1), ("left", None), ("right", 2)}

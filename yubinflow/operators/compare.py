@@ -1,7 +1,7 @@
 """Multiset comparison of two tables on chosen columns.
 
-Both sides are counted per distinct row in one aggregation (map-side
-combined, NULLs equal), and only rows whose counts differ are expanded
+Both sides are dealt out by their values and counted per distinct row in one
+aggregation (NULLs equal), and only rows whose counts differ are expanded
 back to ``|k - j|`` copies.  Copies are emitted in chunks that are spread
 over tasks first, so a row repeated very many times is not expanded by a
 single task.
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yubinflow.session import spread
+
 CHUNK = 10_000
 
 
@@ -28,7 +30,8 @@ def multiset_diff(
         right.select(*columns, F.lit(0).alias("_k"), F.lit(1).alias("_j"))
     )
     counts = (
-        tagged.groupBy(*columns)
+        spread(tagged, *columns)
+        .groupBy(*columns)
         .agg(F.sum("_k").alias("_k"), F.sum("_j").alias("_j"))
         .filter(F.col("_k") != F.col("_j"))
         .withColumn("_excess", F.abs(F.col("_k") - F.col("_j")))
