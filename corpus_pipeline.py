@@ -51,7 +51,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     their text like others, and one stays if no row of its group has an id.
     """
     keyed = _with_row_key(docs)
-    groups = simhash.near_duplicates(keyed, id_col="row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+    groups = simhash.near_duplicates(keyed, id_col="row_key").join(keyed.select("row_key", "doc_id").hint("merge"), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
     kept = groups.groupBy("component").agg(first.alias("first")).select("first.row_key")
     return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from yubinflow.llm import language_id
 from yubinflow.operators.compare import multiset_diff
 from yubinflow.sources.feed import unique_lines
 
@@ -29,3 +30,11 @@ def test_compared_rows_are_counted_after_they_are_dealt_out(spark, capsys):
     found = multiset_diff(left, right, ["x"], "left", "right")
     assert steps(found, capsys)[:3] == ["Exchange", "HashAggregate", "HashAggregate"]
     assert {tuple(row) for row in found.collect()} == {("left", 1), ("left", None), ("right", 2)}
+
+
+def test_only_texts_go_to_python_and_only_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    told = language_id.identify_language(docs, language_id.LanguageModel([], {})).where("lang_pred <> 'und'")
+    capsys.readouterr()
+    told.explain()
+    assert re.findall(r"ArrowEvalPython|MapInArrow", capsys.readouterr().out) == ["ArrowEvalPython"]

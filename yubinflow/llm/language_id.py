@@ -17,7 +17,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from yubinflow.llm.shared import pieces, saved
 
@@ -189,14 +188,16 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     Columns named like the results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.predict(text) for text in batch.column(columns.index(text_col)).to_pylist()]
-            added = [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(batch.columns + added, [*columns, "lang_pred", "lang_score"])
-
-    kept = docs.select(*columns)
-    added_fields = [StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())]
-    return kept.mapInArrow(rows, StructType(kept.schema.fields + added_fields))
+    columns = [F.col(c) for c in docs.columns if c not in ("lang_pred", "lang_score")]
+
+    def told(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [shared.value.predict(text.as_py()) for text in texts]
+            langs, scores = [lang for lang, _ in found], [score for _, score in found]
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
+    # Only texts go to Python, one at a time, and only answers come back.  Called
+    # nondeterministic, it isn't run again for a filter on its result.
+    tell = F.arrow_udf(told, "lang string, score double").asNondeterministic()
+    answered = docs.select(*columns, tell(F.col(text_col)).alias("_told"))
+    return answered.select(*columns, F.col("_told.lang").alias("lang_pred"), F.col("_told.score").alias("lang_score"))
