@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
 from yubinflow.llm import language_id
+from yubinflow.llm.shared import remember_alone
 from yubinflow.operators.compare import multiset_diff
 from yubinflow.sources.feed import unique_lines
 
@@ -38,3 +41,15 @@ def test_only_texts_go_to_python_and_only_once(spark, capsys):
     capsys.readouterr()
     told.explain()
     assert re.findall(r"ArrowEvalPython|MapInArrow", capsys.readouterr().out) == ["ArrowEvalPython"]
+
+
+def test_an_operator_forgets_its_words_when_another_one_starts():
+    level = ({"a": 0}, np.zeros((1, 1)))
+    first, second = (language_id.LanguageModel(["en"], dict.fromkeys(language_id.LEVELS, level)) for _ in range(2))
+    remember_alone(first)
+    before = first.predict("a b")
+    remember_alone(first)
+    assert first._memo
+    remember_alone(second)
+    assert not first._memo and first._scores is None
+    assert first.predict("a b") == before

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yubinflow.llm.shared import pieces, saved
+from yubinflow.llm.shared import pieces, remember_alone, saved
 
 UNDETERMINED = "und"
 WORD = 0  # the level of whole words; others are n-gram lengths
@@ -106,6 +106,10 @@ class LanguageModel:
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(np.minimum(total - total[best], 0)).sum())
 
+    def forget(self) -> None:
+        self._memo.clear()
+        self._scores = None
+
     def __getstate__(self) -> dict:
         return {"languages": self.languages, "tables": self.tables, "_memo": {}, "_scores": None}
 
@@ -191,6 +195,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     columns = [F.col(c) for c in docs.columns if c not in ("lang_pred", "lang_score")]
 
     def told(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remember_alone(shared.value)
         for texts in batches:
             found = [shared.value.predict(text.as_py()) for text in texts]
             langs, scores = [lang for lang, _ in found], [score for _, score in found]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Iterator
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,27 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Remembering(Protocol):
+    """What keeps words in memory to be faster, and can do without them."""
+
+    def forget(self) -> None: ...
+
+
+_last_remembering: list[weakref.ref[Remembering]] = []
+
+
+def remember_alone(owner: Remembering) -> None:
+    """Let what another operator remembers in this process be forgotten.
+
+    Spark's Python workers outlive their tasks.  Without this, a worker would hold
+    the words of every operator that it has ever run.
+    """
+    last = _last_remembering[0]() if _last_remembering else None
+    if last is not None and last is not owner:
+        last.forget()
+    _last_remembering[:] = [weakref.ref(owner)]
+
+
 def pieces(text: str, size: int = 1_000_000) -> Iterator[str]:
     """Cut a text into pieces of about ``size`` characters, between words.
 

@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from yubinflow.llm.shared import saved
+from yubinflow.llm.shared import remember_alone, saved
 from yubinflow.llm.tokens import Encoder
 
 # Characters of text that are encoded before their rows are passed on.
-_CHARS_AT_ONCE = 1 << 20
+_CHARS_AT_ONCE = 1 << 18
 # Ids that are compared at once, unless one text alone has more.
-_IDS_AT_ONCE = 1 << 19
+_IDS_AT_ONCE = 1 << 17
 # Words that each encoder remembers.
 _REMEMBERED = 100_000
 _SPACED_WORDS = re.compile(r" *[^ ]+| +")
@@ -145,7 +145,7 @@ class TokenizerPair:
         pieces = self._b.encode(" " + text)
         return (b"", b"") if pieces is None else (self._a.encode(" " + text), pieces)
 
-    def forget_words(self) -> None:
+    def forget(self) -> None:
         """Free what only encoding needs; the process may go on with other steps."""
         self._a.forget()
         self._b.forget()
@@ -160,9 +160,15 @@ class TokenizerPair:
         return np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)
 
 
-@cache
 def tokenizer_pair(a_file: str, b_file: str) -> TokenizerPair:
     """This process's pair for two files, shared by all tasks that run in it."""
+    shared = _tokenizer_pair(a_file, b_file)
+    remember_alone(shared)
+    return shared
+
+
+@cache
+def _tokenizer_pair(a_file: str, b_file: str) -> TokenizerPair:
     # Spark runs a task per core, so threads inside a task only get in the way.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TokenizerPair(a_file, b_file)
@@ -223,7 +229,7 @@ def count_pairs(encoded: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(a_file, b_file)
-        pair.forget_words()
+        pair.forget()
         equal = np.zeros(pair.n_a, "int64")
         names = ["a_id", "b_id", "links"]
         for batch in _parts(batches):
@@ -264,6 +270,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(a_file, b_file)
+        pair.forget()
         a_known, b_known, links, best = pairs.value
         keys = a_known * pair.n_b + b_known
         marked = [np.array([f"{i}{end}" for i in range(n) for end in ends], object) for n, ends in ((pair.n_a, ",|"), (pair.n_b, ",;"))]

@@ -9,6 +9,8 @@ from functools import cache
 import numpy as np
 from tokenizers import Encoding, Tokenizer
 
+from yubinflow.llm.shared import remember_alone
+
 # Text is cut before a space or line break that follows another character.
 # Encoders with a split pattern always cut there too, so the parts' ids
 # joined are the ids of the whole.
@@ -103,9 +105,15 @@ class Encoder:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
-@cache
 def encoder(tokenizer_file: str) -> Encoder:
     """This process's encoder for a file, shared by all tasks that run in it."""
+    shared = _encoder(tokenizer_file)
+    remember_alone(shared)
+    return shared
+
+
+@cache
+def _encoder(tokenizer_file: str) -> Encoder:
     # Spark runs a task per core, so threads inside a task only get in the way.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(tokenizer_file)
