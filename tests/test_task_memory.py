@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from yubinflow.llm import language_id
 from yubinflow.llm.shared import remember_alone
 from yubinflow.operators.compare import multiset_diff
+from yubinflow.operators.delta import reconcile
+from yubinflow.schemas import MASTER_SCHEMA
 from yubinflow.sources.feed import unique_lines
 
 LINES = "file_name string, line_no long, byte_offset long, line string, arrived_at timestamp_ntz"
@@ -53,3 +56,15 @@ def test_an_operator_forgets_its_words_when_another_one_starts():
     remember_alone(second)
     assert not first._memo and first._scores is None
     assert first.predict("a b") == before
+
+
+def test_master_rows_are_dealt_out_before_the_first_of_each_key_is_chosen(spark, capsys):
+    row = (1, "0600000", "ア", "イ", "ウ", "a", "b", "c", None)
+    master = spark.createDataFrame([row, (2, *row[1:])], MASTER_SCHEMA)
+    lines = master.select(F.lit(1).alias("line_no"), *master.columns[1:-1]).limit(1)
+    merged = reconcile(master, lines, high_water=2).master
+    capsys.readouterr()
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan
+    assert [tuple(r) for r in merged.collect()] == [row]

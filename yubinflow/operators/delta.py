@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from yubinflow.operators.ids import number_rows
 from yubinflow.operators.merge import last_per_key, matched_rows, merge_source, unmatched_rows
 from yubinflow.schemas import KANA, KEY, MASTER_COLUMNS, MASTER_DATA
+from yubinflow.session import spread
 
 
 def landed_to_master(landed: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
@@ -138,7 +139,7 @@ def reconcile(master: DataFrame, rows: DataFrame, run_id: int | None = None, hig
     """
     wanted = last_add_per_key(rows)
     others = [c for c in MASTER_COLUMNS if c not in KEY]
-    first = master.groupBy(*KEY).agg(F.min(F.struct("id", *[c for c in others if c != "id"])).alias("_first"))
+    first = spread(master, *KEY).groupBy(*KEY).agg(F.min(F.struct("id", *[c for c in others if c != "id"])).alias("_first"))
     kept = first.select(*KEY, "_first.*").select(*MASTER_COLUMNS).join(wanted.select(*KEY), KEY, "left_semi").select(*MASTER_COLUMNS)
     start = max_id(master) if high_water is None else high_water
     return upsert(kept, wanted, run_id=run_id, high_water=start)
