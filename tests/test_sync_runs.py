@@ -129,3 +129,17 @@ def test_publishes_at_once_keep_their_data_and_true_counts(spark, monkeypatch):
     live = wh.snapshots().filter("is_live").collect()
     assert len(live) == 1 and live[0]["location"] in {p.location for p in both}
     assert spark.newSession().table(TABLE).count() == 2
+
+
+def test_catching_up_reads_only_the_pending_months_again(spark, monkeypatch):
+    read = []
+
+    def applied(wh, lines, month, **options):
+        read.append((month, {row["file_name"] for row in lines.select("file_name").distinct().collect()}))
+        return sy.RunOutcome(None, "diff", month, sy.SUCCEEDED, 0, "{}")
+
+    monkeypatch.setattr(sy, "sync_delta_month", applied)
+    months = {f"utf_add_{month}.csv": ADD for month in ("2506", "2507", "2508")}
+    sy.catch_up_months(_warehouse(spark), feed_frame(spark, {"utf_ken_all.csv": FULL, **months}), after="2506")
+    pending = {"utf_add_2507.csv", "utf_add_2508.csv"}
+    assert read == [("2507", pending), ("2508", pending)]

@@ -326,6 +326,10 @@ def catch_up_months(
     newest = until or named.agg(F.max("yymm")).first()[0]
     outcomes: list[RunOutcome] = []
     month = next_yymm(last)
+    if newest is not None and month < newest:
+        # Each month reads its lines twice, and most of a feed is the full file.
+        pending = month_lines(lines).where(F.col("yymm").between(month, newest))
+        lines = pending.select(*lines.columns).checkpoint(eager=True)
     while newest is not None and month <= newest:
         own = files.filter(F.col("file_name").isin(*month_file_names(month, "zip"))) if files is not None else None
         outcome = sync_delta_month(wh, lines, month, table=table, source=source, as_of=as_of, files=own, arrived=arrived)
