@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from yubinflow.llm import language_id
+from yubinflow.llm import language_id, token_records
 from yubinflow.llm.shared import remember_alone
 from yubinflow.operators.compare import multiset_diff
 from yubinflow.operators.delta import reconcile
@@ -58,6 +59,18 @@ def test_an_operator_forgets_its_words_when_another_one_starts():
     assert first.predict("a b") == before
 
 
+def test_reading_token_records_frees_the_remembered_words():
+    model = language_id.LanguageModel(["en"], dict.fromkeys(language_id.LEVELS, ({"a": 0}, np.zeros((1, 1)))))
+    remember_alone(model)
+    model.predict("a b")
+    assert model._memo
+    records = [token_records.frame(doc, b"\1\0\0\0" * (1 << 18), 2) for doc in (1, 2, 3, 4)]
+    files = pa.RecordBatch.from_pydict({"path": ["x/part-0"], "content": [b"".join(records)]})
+    parts = list(token_records._records_of(iter([files])))
+    assert not model._memo
+    assert [part["doc"].to_pylist() for part in parts] == [[1, 2, 3], [4]]
+
+
 def test_master_rows_are_dealt_out_before_the_first_of_each_key_is_chosen(spark, capsys):
     row = (1, "0600000", "ア", "イ", "ウ", "a", "b", "c", None)
     master = spark.createDataFrame([row, (2, *row[1:])], MASTER_SCHEMA)

@@ -31,16 +31,17 @@ class Remembering(Protocol):
 _last_remembering: list[weakref.ref[Remembering]] = []
 
 
-def remember_alone(owner: Remembering) -> None:
+def remember_alone(owner: Remembering | None) -> None:
     """Let what another operator remembers in this process be forgotten.
 
     Spark's Python workers outlive their tasks.  Without this, a worker would hold
-    the words of every operator that it has ever run.
+    the words of every operator that it has ever run.  A step that remembers nothing
+    itself has no ``owner``.
     """
     last = _last_remembering[0]() if _last_remembering else None
     if last is not None and last is not owner:
         last.forget()
-    _last_remembering[:] = [weakref.ref(owner)]
+    _last_remembering[:] = [] if owner is None else [weakref.ref(owner)]
 
 
 def pieces(text: str, size: int = 1_000_000) -> Iterator[str]:

@@ -28,13 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yubinflow.llm.shared import saved
+from yubinflow.llm.shared import remember_alone, saved
 from yubinflow.llm.tokens import encoder
 
 _HEAD = struct.Struct("<QI")
 _DOC = struct.Struct("<qB")
 _SUM = struct.Struct("<I")
 _NO_ID = 128
+# Documents that are encoded before their records are passed on.
+_DOCS_AT_ONCE = 500
+# Bytes of ids that are read before their rows are passed on.
+_ID_BYTES_AT_ONCE = 1 << 21
 
 
 def masked_crc(data: bytes) -> int:
@@ -52,7 +56,7 @@ def frame(doc: int | None, ids: bytes, width: int) -> bytes:
     )
 
 
-def unframe(data: bytes, position: int = 0) -> tuple[int | None, bytes, int]:
+def unframe(data: bytes | memoryview, position: int = 0) -> tuple[int | None, bytes, int]:
     """The record at ``position``: document id, 32-bit ids, where the next one starts.
 
     Raises ``ValueError`` if a checksum doesn't fit.
@@ -97,13 +101,13 @@ def write_records(
         tokens = encoder(tokenizer_file)
         width = 2 if max(tokens.vocabulary_size - 1, end_id) < 1 << 16 else 4
         end = end_id.to_bytes(4, "little")
-        for batch in batches:
+        for part in (batch.slice(at, _DOCS_AT_ONCE) for batch in batches for at in range(0, len(batch), _DOCS_AT_ONCE)):
+            # The record's own newline is the separator of the text writer.
             framed = [
-                frame(doc, tokens.encode(text or "") + end, width)
-                for doc, text in zip(*(column.to_pylist() for column in batch.columns), strict=True)
+                frame(doc, tokens.encode(text or "") + end, width)[:-1]
+                for doc, text in zip(*(column.to_pylist() for column in part.columns), strict=True)
             ]
-            # The record's own newline is the separator of the text writer.
-            yield pa.RecordBatch.from_arrays([pa.array([x[:-1] for x in framed], pa.binary())], ["record"])
+            yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
 
     in_order = (
         docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
@@ -119,30 +123,32 @@ def write_records(
     _index(docs.sparkSession, folder).write.parquet(f"{folder}/index")
 
 
+def _records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of whole files, given as path and content."""
+    # The words that were remembered to encode the texts aren't needed any more.
+    remember_alone(None)
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    for batch in batches:
+        for path, content in zip(batch.column(0), batch.column(1), strict=True):
+            shard, data = path.as_py().rpartition("/")[2], memoryview(content.as_buffer())
+            position, found, size = 0, [], 0
+            while position < len(data):
+                doc, ids, after = unframe(data, position)
+                found.append((doc, shard, position, ids))
+                position, size = after, size + len(ids)
+                if size > _ID_BYTES_AT_ONCE or position >= len(data):
+                    arrays = [pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays(arrays, ["doc", "shard", "position", "ids"])
+                    found, size = [], 0
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every shard, checked: ``doc, shard, position, ids``.
 
     ``ids`` holds little-endian unsigned 32-bit numbers.
     """
-
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary()]
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column(0), batch.column(1), strict=True):
-                shard, data = path.as_py().rpartition("/")[2], content.as_py()
-                position, found, size = 0, [], 0
-                while position < len(data):
-                    doc, ids, after = unframe(data, position)
-                    found.append((doc, shard, position, ids))
-                    position, size = after, size + len(ids)
-                    if size > 1 << 24 or position >= len(data):
-                        arrays = [pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), kinds, strict=True)]
-                        yield pa.RecordBatch.from_arrays(arrays, ["doc", "shard", "position", "ids"])
-                        found, size = [], 0
-
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/shards")
-    return files.select("path", "content").mapInArrow(rows, "doc long, shard string, position long, ids binary")
+    return files.select("path", "content").mapInArrow(_records_of, "doc long, shard string, position long, ids binary")
 
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
