@@ -65,14 +65,15 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(latest, DELIVERY, "left_semi")
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
+def unique_lines(lines: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Count rows repeating ``(file_name, arrived_at, line_no)`` once.
 
     Such rows are copies of one line, so a distinct over all columns keeps
     one of each.  Hardly any line has copies, so combining them before the
-    shuffle would only hold a whole file in one task's memory.
+    shuffle would only hold a whole file in one task's memory.  Rows are counted
+    first to deal them out to enough tasks, unless ``n_rows`` is given.
     """
-    return spread(lines, *LINE_ID).distinct()
+    return spread(lines, *LINE_ID, n_rows=lines.count() if n_rows is None else n_rows).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def current_lines(lines: DataFrame, *file_names: str) -> DataFrame:
     """Parsed lines of the latest delivery of each named file, repeats once."""
     if file_names:
         lines = for_files(lines, *file_names)
-    return parse_lines(unique_lines(latest_deliveries(lines)))
+    return parse_lines(unique_lines(latest_deliveries(lines), n_rows=lines.count()))
 
 
 def current_loadable(lines: DataFrame, *file_names: str) -> DataFrame:
