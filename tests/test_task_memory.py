@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from yubinflow import session
 from yubinflow.llm import language_id, token_records
 from yubinflow.llm.shared import remember_alone
 from yubinflow.operators.compare import multiset_diff
 from yubinflow.operators.delta import reconcile
-from yubinflow.schemas import MASTER_SCHEMA
-from yubinflow.sources.feed import unique_lines
+from yubinflow.operators.feed_reports import multi_town_flag_check, multi_zip_flag_check
+from yubinflow.schemas import FULL_FILE, MASTER_SCHEMA
+from yubinflow.sources.feed import current_lines, unique_lines
 
 LINES = "file_name string, line_no long, byte_offset long, line string, arrived_at timestamp_ntz"
 
@@ -32,6 +35,16 @@ def test_repeated_lines_are_dropped_after_lines_are_dealt_out(spark, capsys):
     assert sorted(row["line_no"] for row in once.collect()) == [1, 2]
 
 
+def test_more_lines_are_dealt_out_to_more_tasks(spark, monkeypatch, capsys):
+    lines = spark.createDataFrame([(FULL_FILE, n, 0, "a", datetime(2025, 1, 1)) for n in range(100)], LINES)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    for found in (unique_lines(lines), current_lines(lines), multi_town_flag_check(lines), multi_zip_flag_check(lines)):
+        capsys.readouterr()
+        found.explain()
+        assert set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)) == {"20"}
+    assert current_lines(lines).count() == 100
+
+
 def test_compared_rows_are_counted_after_they_are_dealt_out(spark, capsys):
     left, right = spark.createDataFrame([(1,), (1,), (None,)], "x int"), spark.createDataFrame([(1,), (2,)], "x int")
     found = multiset_diff(left, right, ["x"], "left", "right")

@@ -16,10 +16,12 @@ from yubinflow.functions.codes import reason_label, status_label
 from yubinflow.operators.delta import landed_to_keys, landed_to_master, last_add_per_key
 from yubinflow.operators.validate import typed_flags, warning_condition
 from yubinflow.schemas import FULL_FILE, KANA, KEY
+from yubinflow.session import spread
 from yubinflow.sources.feed import (
     DELIVERY,
     LINE_ID,
     current_loadable,
+    for_files,
     month_lines,
     parse_lines,
     reject_reason,
@@ -184,14 +186,20 @@ def _full_file(lines: DataFrame) -> DataFrame:
     return typed_flags(current_loadable(lines, FULL_FILE))
 
 
+def _codes_and_towns(lines: DataFrame, full: DataFrame) -> DataFrame:
+    """Code and town of every line of ``full``, dealt out so that each pair is in one task."""
+    pair = ["zip_code7", "prefecture", "city", "town"]
+    return spread(full.select(*pair), *pair, n_rows=for_files(lines, FULL_FILE).count())
+
+
 def multi_town_flag_check(lines: DataFrame) -> DataFrame:
     """Full-file lines whose several-towns flag disagrees with the file.
 
     The distinct count is planned as a two-level aggregation (code and
-    town first), so a code with very many lines is combined map-side.
+    town first), so a code with very many towns is counted by many tasks.
     """
     full = _full_file(lines)
-    towns = full.groupBy("zip_code7").agg(
+    towns = _codes_and_towns(lines, full).groupBy("zip_code7").agg(
         F.count_distinct("prefecture", "city", "town").alias("n_towns")
     )
     flag, n = F.col("is_multi_town"), F.col("n_towns")
@@ -207,7 +215,7 @@ def multi_zip_flag_check(lines: DataFrame) -> DataFrame:
     """Full-file lines whose several-codes flag disagrees with the file."""
     full = _full_file(lines)
     place = ["prefecture", "city", "town"]
-    codes = full.groupBy(*place).agg(F.count_distinct("zip_code7").alias("n_codes"))
+    codes = _codes_and_towns(lines, full).groupBy(*place).agg(F.count_distinct("zip_code7").alias("n_codes"))
     flag, n = F.col("is_multi_zip"), F.col("n_codes")
     wrong = (flag & (n == 1)) | (~flag & (n >= 2))
     return (
