@@ -13,10 +13,12 @@ from yubinflow import session
 from yubinflow.llm import language_id, token_records
 from yubinflow.llm.shared import remember_alone
 from yubinflow.operators.compare import multiset_diff
-from yubinflow.operators.delta import reconcile
+from yubinflow.operators.delta import full_load, reconcile
 from yubinflow.operators.feed_reports import multi_town_flag_check, multi_zip_flag_check
-from yubinflow.schemas import FULL_FILE, MASTER_SCHEMA
+from yubinflow.schemas import FULL_FILE, KEY, MASTER_DATA, MASTER_SCHEMA
+from yubinflow.session import scratch_location
 from yubinflow.sources.feed import current_lines, unique_lines
+from yubinflow.sources.warehouse import Warehouse
 
 LINES = "file_name string, line_no long, byte_offset long, line string, arrived_at timestamp_ntz"
 
@@ -94,3 +96,17 @@ def test_master_rows_are_dealt_out_before_the_first_of_each_key_is_chosen(spark,
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_NUM" in plan
     assert [tuple(r) for r in merged.collect()] == [row]
+
+
+def test_a_large_master_is_numbered_and_published_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    names = {"postal_code": "zip_code7"}
+    text = F.format_string("%03d", "line_no")
+    lines = spark.range(100).select(F.col("id").alias("line_no"), *[text.alias(names.get(c, c)) for c in MASTER_DATA])
+    master = full_load(lines, run_id=1, n_rows=100)
+    parts = master.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 8 and max(row["count"] for row in parts) < 100 / 8
+    published = Warehouse(spark, scratch_location(spark, "warehouse")).publish(master, "large_master")
+    stored = spark.read.parquet(published.location)
+    assert len(stored.inputFiles()) > 8
+    assert [row["id"] for row in stored.orderBy(*KEY).collect()] == list(range(1, 101))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from yubinflow.operators.ids import number_rows
 from yubinflow.operators.merge import last_per_key, matched_rows, merge_source, unmatched_rows
 from yubinflow.schemas import KANA, KEY, MASTER_COLUMNS, MASTER_DATA
-from yubinflow.session import spread
+from yubinflow.session import spread, task_count
 
 
 def landed_to_master(landed: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
@@ -145,13 +145,14 @@ def reconcile(master: DataFrame, rows: DataFrame, run_id: int | None = None, hig
     return upsert(kept, wanted, run_id=run_id, high_water=start)
 
 
-def full_load(landed: DataFrame, run_id: int | None = None) -> DataFrame:
+def full_load(landed: DataFrame, run_id: int | None = None, n_rows: int = 0) -> DataFrame:
     """A master from the full file alone: one row per line, no filtering.
 
-    ids run 1..n in ascending key order, ties by ``line_no``.
+    ids run 1..n in ascending key order, ties by ``line_no``.  With the number of
+    lines in ``n_rows``, a large file is numbered in more tasks.
     """
     rows = landed_to_master(landed)
-    numbered, _ = number_rows(rows, [*KEY, "line_no"], 0)
+    numbered, _ = number_rows(rows, [*KEY, "line_no"], 0, partitions=task_count(rows.sparkSession, n_rows))
     return numbered.withColumn("run_id", F.lit(run_id).cast("long")).select(
         *MASTER_COLUMNS
     )

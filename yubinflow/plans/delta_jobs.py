@@ -22,7 +22,7 @@ from yubinflow.operators.delta import (
 from yubinflow.operators.ids import assign_ids
 from yubinflow.plans.months import month_adds, month_dels
 from yubinflow.schemas import FULL_FILE, KEY, MASTER_DATA
-from yubinflow.sources.feed import FEED_LINES_CTE, current_loadable
+from yubinflow.sources.feed import FEED_LINES_CTE, current_loadable, for_files
 from yubinflow.sources.tables import read_table
 
 # The month after the master's state (it is published after 2412) and the
@@ -82,7 +82,8 @@ def assign_ids_job(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH)
 def full_load_job(spark: SparkSession, folder: str, run_id: int | None = DEFAULT_RUN_ID) -> DataFrame:
     """A master built from the full file alone, ids 1..n in key order."""
     lines = read_table(spark, folder, "feed_lines")
-    return full_load(current_loadable(lines, FULL_FILE), run_id=run_id)
+    n_rows = for_files(lines, FULL_FILE).count()
+    return full_load(current_loadable(lines, FULL_FILE), run_id=run_id, n_rows=n_rows)
 
 
 _ADD, _DEL = month_file_names(DEFAULT_MONTH)

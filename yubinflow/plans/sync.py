@@ -217,7 +217,7 @@ def sync_delta_month(
         # An older month applied again doesn't move the mark back.
         last_month = max(yymm, wh.last_month(table) or yymm)
         published = wh.publish(
-            result.master, table, run_id=run_id, high_water=result.high_water, last_month=last_month
+            result.master, table, run_id=run_id, high_water=result.high_water, last_month=last_month,
         )
     wh.expire(table, keep=keep)
     wh.record_run({**run, "finished_at": datetime.now()}, files)
@@ -269,10 +269,12 @@ def sync_full_refresh(
             merged = reconcile(before, landed_to_master(staged), run_id=run_id, high_water=mark)
             master, high_water, inserted = merged.master, merged.high_water, merged.inserted
         else:
-            master, high_water = full_load(staged, run_id=run_id), own.lines
+            master, high_water = full_load(staged, run_id=run_id, n_rows=own.lines), own.lines
     with _recording_failure(wh, "publish", files, run):
         n_before = before.count() if keep_ids else 0
-        published = wh.publish(master, table, run_id=run_id, high_water=high_water, last_month=last_month)
+        published = wh.publish(
+            master, table, run_id=run_id, high_water=high_water, last_month=last_month, n_rows=own.lines
+        )
     if keep_ids:
         updated = wh.live(table).where((F.col("run_id") == run_id) & (F.col("id") <= mark)).count()
         deleted = n_before - (published.n_rows - inserted)

@@ -44,6 +44,7 @@ from yubinflow.schemas import (
     RUNS_SCHEMA,
     SNAPSHOT_COLUMNS,
 )
+from yubinflow.session import in_order
 
 logger = logging.getLogger(__name__)
 
@@ -255,11 +256,14 @@ class Warehouse:
         high_water: int | None = None,
         last_month: str | None = None,
         now: datetime | None = None,
+        n_rows: int | None = None,
     ) -> Published:
         """Write ``master`` as a new snapshot and switch readers to it.
 
         ``high_water`` is the id mark to keep with it (at least the highest
         id written); pass the carried mark so deleted ids are not reused.
+        ``n_rows`` is about how many rows there are, so that large masters are
+        sorted in more tasks; without it they are counted first.
 
         The rows are globally sorted by key, so Parquet row-group statistics
         prune lookups by postal code, or with ``buckets`` sorted in each bucket.
@@ -281,7 +285,8 @@ class Warehouse:
                 writer.saveAsTable(self.statistics_table(location))
             else:
                 # Observed after the sort, whose sampling reads the rows once more.
-                rows.orderBy(*KEY).observe(observed, *counts).write.mode("errorifexists").parquet(location)
+                ordered = in_order(rows, *KEY, n_rows=rows.count() if n_rows is None else n_rows)
+                ordered.observe(observed, *counts).write.mode("errorifexists").parquet(location)
                 self.spark.sql(f"CREATE TABLE {self.statistics_table(location)} USING parquet LOCATION '{location}'")
             self.spark.sql(f"ANALYZE TABLE {self.statistics_table(location)} COMPUTE STATISTICS")
             stats = observed.get
