@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.golden import feed_frame, month_files
 from yubinflow import session
 from yubinflow.llm import language_id, token_records
 from yubinflow.llm.shared import remember_alone
 from yubinflow.operators.compare import multiset_diff
 from yubinflow.operators.delta import full_load, reconcile
 from yubinflow.operators.feed_reports import multi_town_flag_check, multi_zip_flag_check
+from yubinflow.plans.sync import sync_delta_month
 from yubinflow.schemas import FULL_FILE, KEY, MASTER_DATA, MASTER_SCHEMA
 from yubinflow.session import scratch_location
 from yubinflow.sources.feed import current_lines, unique_lines
@@ -110,3 +112,15 @@ def test_a_large_master_is_numbered_and_published_in_more_tasks(spark, monkeypat
     stored = spark.read.parquet(published.location)
     assert len(stored.inputFiles()) > 8
     assert [row["id"] for row in stored.orderBy(*KEY).collect()] == list(range(1, 101))
+
+
+def test_a_month_leaves_a_large_master_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5)
+    text = F.format_string("%03d", "id")
+    master = spark.range(1, 101).select("id", *[text.alias(c) for c in MASTER_DATA], F.lit(1).cast("long").alias("run_id"))
+    wh = Warehouse(spark, scratch_location(spark, "warehouse"))
+    wh.publish(master, "monthly_master")
+    assert wh.live_rows("monthly_master") == 100
+    sync_delta_month(wh, feed_frame(spark, month_files()), "2508", table="monthly_master")
+    live = wh.live("monthly_master")
+    assert len(live.inputFiles()) > 8 and live.join(master, master.columns, "left_semi").count() == 100

@@ -218,6 +218,7 @@ def sync_delta_month(
         last_month = max(yymm, wh.last_month(table) or yymm)
         published = wh.publish(
             result.master, table, run_id=run_id, high_water=result.high_water, last_month=last_month,
+            n_rows=wh.live_rows(table) + result.inserted,
         )
     wh.expire(table, keep=keep)
     wh.record_run({**run, "finished_at": datetime.now()}, files)

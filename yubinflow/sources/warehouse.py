@@ -180,6 +180,11 @@ class Warehouse:
         event = self.live_event(table)
         return int(event["high_water"] or 0) if event is not None else 0
 
+    def live_rows(self, table: str) -> int:
+        """Rows of the live snapshot, as counted when it was published."""
+        event = self.live_event(table)
+        return int(event["n_rows"] or 0) if event is not None else 0
+
     def last_month(self, table: str) -> str | None:
         event = self.live_event(table)
         return event["last_month"] if event is not None else None
